@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from mailroom.functions.dates import DateReader, archive_date
 from mailroom.functions.hashing import java_string_hash
 from mailroom.functions.headers import header_keys, last_header_value
-from mailroom.operators.normalize import date_values, mail_date
+from mailroom.operators.normalize import (
+    MAIL_HEADERS_SQL,
+    TOP_LEVEL_FILES_SQL,
+    parsed_mail_sql,
+    date_values,
+    mail_date,
+)
 
 MISSING = "missing"
 UNREADABLE = "unreadable"
@@ -89,3 +95,46 @@ def validation_reasons(mails: DataFrame) -> F.Column:
 def validate_mails(mails: DataFrame) -> DataFrame:
     """Add ``reasons`` and ``valid`` to normalised mails."""
     return mails.withColumn("reasons", validation_reasons(mails)).withColumn("valid", F.size("reasons") == 0)
+
+
+# DuckDB statements of the same profiles, used to test the jobs above.
+HEADER_KEY_COUNTS_SQL = (
+    "WITH headers AS ("
+    + MAIL_HEADERS_SQL
+    + ")\nSELECT key, count(*) AS lines, count(DISTINCT path) AS files FROM headers GROUP BY key\n"
+)
+
+DATE_PARSE_FAILURES_SQL = (
+    "WITH "
+    + parsed_mail_sql(TOP_LEVEL_FILES_SQL, "archive")
+    + """
+SELECT path, CASE WHEN date_lines = 0 THEN 'missing' ELSE 'unreadable' END AS reason,
+       last_value, date_lines
+FROM parsed WHERE date IS NULL
+"""
+)
+
+ID_COLLISIONS_SQL = (
+    "WITH "
+    + parsed_mail_sql(TOP_LEVEL_FILES_SQL, "archive")
+    + """
+SELECT id, count(DISTINCT message_id) AS distinct_values, count(*) AS files
+FROM parsed WHERE message_id IS NOT NULL
+GROUP BY id HAVING count(DISTINCT message_id) >= 2
+"""
+)
+
+MAIL_VALIDATION_SQL = (
+    "WITH "
+    + parsed_mail_sql(TOP_LEVEL_FILES_SQL, "archive")
+    + """
+, verdicts AS (
+    SELECT path, list_filter([
+        CASE WHEN "from" = '' THEN 'no_sender' END,
+        CASE WHEN len(recipients) = 0 THEN 'no_recipients' END,
+        CASE WHEN date IS NULL THEN 'no_date' END], lambda r: r IS NOT NULL) AS reasons
+    FROM parsed
+)
+SELECT path, len(reasons) = 0 AS valid, reasons FROM verdicts
+"""
+)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailroom.functions.text import batch_word_count, body_words
+from mailroom.operators.aggregates import STORED_MAILS_SQL
 
 
 def rank_rows(
@@ -131,3 +132,68 @@ def top_statistics(
             F.coalesce("mostUsedWords", empty).alias("mostUsedWords"),
         )
     )
+
+
+# DuckDB statements of the same rankings over ``mail_store`` and ``mail_store_b``.
+_RANKING_BASE_SQL = (
+    STORED_MAILS_SQL
+    + r""", senders AS (
+    SELECT * FROM measured WHERE "from" IS NOT NULL AND "from" <> ''
+), words AS (
+    SELECT date, unnest(list_filter(regexp_split_to_array(lower(body), '[ \t\n\r\f\x0B]+'), lambda w: w <> '')) AS word
+    FROM measured WHERE body IS NOT NULL
+)
+"""
+)
+
+TOP_SENDERS_BY_MAILS_SQL = (
+    _RANKING_BASE_SQL
+    + """
+SELECT row_number() OVER (ORDER BY mail_count DESC, sender)::INT AS rank, sender, mail_count
+FROM (SELECT "from" AS sender, count(*) AS mail_count FROM senders GROUP BY 1)
+QUALIFY rank <= 5
+"""
+)
+
+TOP_SENDERS_BY_WORDS_SQL = (
+    _RANKING_BASE_SQL
+    + """
+SELECT row_number() OVER (ORDER BY total_length DESC, sender)::INT AS rank, sender, total_length
+FROM (SELECT "from" AS sender, coalesce(sum(length), 0)::BIGINT AS total_length FROM senders GROUP BY 1)
+QUALIFY rank <= 5
+"""
+)
+
+MOST_USED_WORDS_SQL = (
+    _RANKING_BASE_SQL
+    + """
+SELECT row_number() OVER (ORDER BY occurrences DESC, word)::INT AS rank, word, occurrences
+FROM (SELECT word, count(*) AS occurrences FROM words GROUP BY 1)
+QUALIFY rank <= 5
+"""
+)
+
+TOP_STATISTICS_SQL = (
+    _RANKING_BASE_SQL
+    + """
+, by_mails AS (
+    SELECT date, list(sender ORDER BY rn) AS names FROM (
+        SELECT date, "from" AS sender, row_number() OVER (PARTITION BY date ORDER BY count(*) DESC, "from") AS rn
+        FROM senders WHERE date IS NOT NULL GROUP BY date, "from") WHERE rn <= 5 GROUP BY date
+), by_words AS (
+    SELECT date, list(sender ORDER BY rn) AS names FROM (
+        SELECT date, "from" AS sender,
+               row_number() OVER (PARTITION BY date ORDER BY coalesce(sum(length), 0) DESC, "from") AS rn
+        FROM senders WHERE date IS NOT NULL GROUP BY date, "from") WHERE rn <= 5 GROUP BY date
+), top_words AS (
+    SELECT date, list(word ORDER BY rn) AS names FROM (
+        SELECT date, word, row_number() OVER (PARTITION BY date ORDER BY count(*) DESC, word) AS rn
+        FROM words WHERE date IS NOT NULL GROUP BY date, word) WHERE rn <= 5 GROUP BY date
+), dates AS (SELECT DISTINCT date FROM measured WHERE date IS NOT NULL)
+SELECT d.date AS timestamp,
+       coalesce(m.names, []::VARCHAR[]) AS "topFiveSendersByMails",
+       coalesce(w.names, []::VARCHAR[]) AS "topFiveSendersByWord",
+       coalesce(t.names, []::VARCHAR[]) AS "mostUsedWords"
+FROM dates d LEFT JOIN by_mails m USING (date) LEFT JOIN by_words w USING (date) LEFT JOIN top_words t USING (date)
+"""
+)

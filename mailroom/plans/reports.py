@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from mailroom.functions.text import batch_word_count
 from mailroom.operators.aggregates import overall_averages, sender_averages
 from mailroom.operators.metrics import DateBound, interval_filter, recipient_count
+from mailroom.operators.normalize import TOP_LEVEL_FILES_SQL, parsed_mail_sql
 from mailroom.schema import MAIL_COLUMNS, OVERALL_REPORT_SCHEMA, SENDER_REPORT_SCHEMA
 from mailroom.sources.mail_tables import read_mail_tables, write_mail_table
 from mailroom.sources.reports import read_json_report, write_json_report
@@ -146,3 +147,33 @@ def batch_mail_reports(
     )
     return overall.unionByName(per_sender)
 
+
+
+# DuckDB statement of the batch job's flat result: the archive's top-level
+# files as ingested, plus both stored tables, over every non-null date.
+BATCH_MAIL_REPORTS_SQL = (
+    "WITH "
+    + parsed_mail_sql(TOP_LEVEL_FILES_SQL, "archive")
+    + """
+, mails AS (
+    SELECT date, "from", recipients, body FROM parsed
+    UNION ALL SELECT date, "from", recipients, body FROM mail_store
+    UNION ALL SELECT date, "from", recipients, body FROM mail_store_b
+), measured AS (
+    SELECT "from",
+        CASE WHEN body IS NULL THEN NULL
+             WHEN body = '' THEN 1
+             WHEN rtrim(body, ' ') = '' THEN 0
+             ELSE length(rtrim(body, ' ')) - length(replace(rtrim(body, ' '), ' ', '')) + 1
+        END AS length,
+        len(recipients) AS n_recipients
+    FROM mails WHERE date IS NOT NULL
+)
+SELECT 'overall' AS scope, NULL::VARCHAR AS sender, count(*) AS mails,
+       coalesce(avg(length), 0.0)::DOUBLE AS "avgLength", coalesce(avg(n_recipients), 0.0)::DOUBLE AS "avgNoOfRecipients"
+FROM measured
+UNION ALL
+SELECT 'sender', "from", count(*), avg(length)::DOUBLE, avg(n_recipients)::DOUBLE
+FROM measured GROUP BY "from"
+"""
+)

@@ -76,3 +76,11 @@ def read_mail_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
     empty = listed_top.join(top.select("path"), "path", "left_anti").select("path", F.lit("").alias("content"))
     return read.unionByName(empty)
+
+
+# DuckDB statement of the skip rules over the listing table ``mail_files``.
+SKIPPED_FILES_SQL = r"""
+SELECT path, CASE WHEN path LIKE '%/%' THEN 'subfolder' ELSE 'hidden' END AS reason
+FROM mail_files
+WHERE path LIKE '%/%' OR path LIKE '.%' OR path LIKE '\_%' ESCAPE '\'
+"""
