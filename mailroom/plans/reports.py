@@ -19,7 +19,7 @@ from mailroom.operators.metrics import DateBound, interval_filter, recipient_cou
 from mailroom.operators.normalize import TOP_LEVEL_FILES_SQL, parsed_mail_sql
 from mailroom.schema import MAIL_COLUMNS, OVERALL_REPORT_SCHEMA, SENDER_REPORT_SCHEMA
 from mailroom.sources.mail_tables import read_mail_tables, write_mail_table
-from mailroom.sources.reports import read_json_report, write_json_report
+from mailroom.sources.reports import read_json_report, write_json_array_report, write_json_report
 
 
 def report_stamp(now: dt.datetime | None = None) -> str:
@@ -37,17 +37,9 @@ def overall_report(mails: DataFrame, stamp: str) -> DataFrame:
     )
 
 
-def sender_report(mails: DataFrame, stamp: str) -> DataFrame:
-    """One row: stamp and every sender's averages in one array sorted by sender (null first)."""
-    entries = sender_averages(mails).select(
-        F.struct(
-            F.col("sender"),
-            F.col("avgNoOfRecipients"),
-            F.col("avgLength"),
-        ).alias("entry")
-    )
-    statistics = entries.agg(F.sort_array(F.collect_list("entry")).alias("statistics"))
-    return statistics.select(F.lit(stamp).alias("timestamp"), "statistics")
+def sender_entries(mails: DataFrame) -> DataFrame:
+    """One report entry per sender: sender, avgNoOfRecipients, avgLength (correctly labelled)."""
+    return sender_averages(mails).select("sender", "avgNoOfRecipients", "avgLength")
 
 
 def write_overall_interval_report(
@@ -73,10 +65,14 @@ def write_sender_interval_report(
     target: str,
     stamp: str | None = None,
 ) -> DataFrame:
-    """Write the per-sender report of the tables at ``paths`` for ``[start, end)``; return it read back."""
+    """Write the per-sender report of the tables at ``paths`` for ``[start, end)``; return it read back.
+
+    The per-sender averages are aggregated once and checkpointed (one row
+    per sender), then streamed into the report in sender order.
+    """
     stamp = stamp or report_stamp()
     mails = interval_filter(read_mail_tables(spark, paths), start, end)
-    write_json_report(sender_report(mails, stamp), target)
+    write_json_array_report(stamp, sender_entries(mails).checkpoint(), "sender", "statistics", target)
     return read_json_report(spark, target, SENDER_REPORT_SCHEMA)
 
 
@@ -138,12 +134,8 @@ def batch_mail_reports(
         F.coalesce(ratio("rcpt_sum", "rcpt_n"), F.lit(0.0)).alias("avgNoOfRecipients"),
     )
     write_json_report(overall.select(F.lit(stamp).alias("timestamp"), "avgLength", "avgNoOfRecipients"), overall_target)
-    entries = per_sender.select(F.struct("sender", "avgNoOfRecipients", "avgLength").alias("entry"))
-    write_json_report(
-        entries.agg(F.sort_array(F.collect_list("entry")).alias("statistics")).select(
-            F.lit(stamp).alias("timestamp"), "statistics"
-        ),
-        sender_target,
+    write_json_array_report(
+        stamp, per_sender.select("sender", "avgNoOfRecipients", "avgLength"), "sender", "statistics", sender_target
     )
     return overall.unionByName(per_sender)
 

@@ -1,8 +1,11 @@
-"""JSON report sink: each report is a folder holding one JSON line."""
+"""JSON report sinks: each report is a new folder holding one JSON line."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -15,6 +18,53 @@ def write_json_report(report: DataFrame, path: str) -> None:
     report.coalesce(1).write.mode("errorifexists").json(path)
 
 
+def write_json_array_report(stamp: str, entries: DataFrame, key: str, field: str, path: str) -> None:
+    """Write ``{"timestamp": stamp, field: [entries]}`` as one JSON line into a new folder at ``path``.
+
+    ``entries`` has one row per array element, each row unique in ``key``;
+    the array lists them by ``key`` ascending (code-point order), null
+    first, with the columns of ``entries`` as element fields. Null fields are
+    left out, as Spark's JSON writer does.
+
+    The array is never built as one value, so the report's size is bounded
+    by the file system rather than by one task's memory: every task renders
+    its own entries to JSON, a range shuffle sorts them, and a single writer
+    task streams them into the file. Rows are joined by a space (JSON
+    whitespace), so the report stays on one line. ``entries`` is read twice
+    (once to find the first element), so pass a stored or checkpointed
+    table. Fails if ``path`` exists.
+    """
+    spark = entries.sparkSession
+    bounds = entries.agg(
+        F.max(F.col(key).isNull()).alias("has_null"),
+        F.min(key).alias("least"),
+    ).first()
+    if bounds["has_null"]:
+        is_first = F.col(key).isNull()
+    elif bounds["least"] is not None:
+        is_first = F.col(key) == F.lit(bounds["least"])
+    else:
+        is_first = F.lit(False)
+
+    element = F.to_json(F.struct(*[F.col(c) for c in entries.columns]))
+    key_type = entries.schema[key].dataType
+    body = entries.select(
+        F.lit(1).alias("part"),
+        F.col(key).alias("sort_key"),
+        F.when(is_first, element).otherwise(F.concat(F.lit(","), element)).alias("value"),
+    )
+    head_text = "{" + json.dumps("timestamp") + ":" + json.dumps(stamp) + "," + json.dumps(field) + ":["
+
+    def edge(part: int, text: str) -> DataFrame:
+        return spark.range(1).select(
+            F.lit(part).alias("part"), F.lit(None).cast(key_type).alias("sort_key"), F.lit(text).alias("value")
+        )
+
+    rows = edge(0, head_text).unionByName(body).unionByName(edge(2, "]}"))
+    ordered = rows.orderBy("part", F.col("sort_key").asc_nulls_first()).select("value")
+    ordered.coalesce(1).write.mode("errorifexists").option("lineSep", " ").text(path)
+
+
 def read_json_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a report folder back with the report's schema (absent fields are null)."""
     return spark.read.schema(schema).json(path)

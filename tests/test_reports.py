@@ -106,3 +106,37 @@ def test_batch_job_counts_only_listed_tables(spark, tables, scratch):
     ).collect()
     assert {(r["scope"], r["sender"]): r["mails"] for r in with_ingested} == {
         ("overall", None): 3, ("sender", "ann"): 2, ("sender", "dee"): 1}
+
+
+def test_sender_report_streams_one_sorted_json_line(spark, scratch):
+    # Made-up senders: a null sender, an accented one and plain ASCII ones.
+    rows = [
+        (1, dt.date(2001, 5, 1), None, ["x"], "", "a\n"),
+        (2, dt.date(2001, 5, 1), "zed", ["x", "y"], "", "a b\n"),
+        (3, dt.date(2001, 5, 1), "émile", [], "", "a b c\n"),
+        (4, dt.date(2001, 5, 1), "Zed", None, "", None),
+        (5, dt.date(2001, 5, 1), "zed", ["x"], "", "a b c d\n"),
+    ]
+    table = os.path.join(scratch, "t")
+    spark.createDataFrame(rows, MAIL_SCHEMA).write.parquet(table)
+    target = os.path.join(scratch, "s")
+    back = reports.write_sender_interval_report(spark, [table], None, None, target, "2024-01-01 00:00:00").collect()
+    parts = [f for f in os.listdir(target) if f.startswith("part-")]
+    text = "".join(open(os.path.join(target, f), encoding="utf-8").read() for f in parts)
+    assert "\n" not in text.strip()
+    report = json.loads(text)
+    assert report["timestamp"] == "2024-01-01 00:00:00"
+    assert [e.get("sender") for e in report["statistics"]] == [None, "Zed", "zed", "émile"]
+    assert report["statistics"][2] == {"sender": "zed", "avgNoOfRecipients": 1.5, "avgLength": 3.0}
+    assert "avgLength" not in report["statistics"][1]
+    assert [e["sender"] for e in back[0]["statistics"]] == [None, "Zed", "zed", "émile"]
+
+
+def test_sender_report_with_no_mail_is_an_empty_array(spark, tables, scratch):
+    target = os.path.join(scratch, "s")
+    reports.write_sender_interval_report(spark, list(tables), "2001-05-01", "2001-05-01", target, "t")
+    parts = [f for f in os.listdir(target) if f.startswith("part-")]
+    assert json.loads("".join(open(os.path.join(target, f)).read() for f in parts)) == {
+        "timestamp": "t",
+        "statistics": [],
+    }
