@@ -138,3 +138,36 @@ MAIL_VALIDATION_SQL = (
 SELECT path, len(reasons) = 0 AS valid, reasons FROM verdicts
 """
 )
+
+
+def repeated_files(files: DataFrame, key_col: str = "path", content_col: str = "content") -> DataFrame:
+    """Files whose content repeats a file earlier in path order: path, original, copies.
+
+    ``original`` is the first path (smallest) with the same content and
+    ``copies`` the number of files holding it. Contents are compared by
+    their SHA-256 digest, computed once: the (path, digest) table is
+    checkpointed, so the content is read once, and only 32-byte digests are
+    shuffled. Digests are counted with partial aggregation, and the join
+    back to the files is split by adaptive execution when one content
+    (say, empty files) is held by a large share of the files.
+    """
+    digests = files.select(
+        F.col(key_col).alias("path"), F.sha2(F.col(content_col).cast("binary"), 256).alias("digest")
+    ).checkpoint()
+    groups = (
+        digests.groupBy("digest")
+        .agg(F.min("path").alias("original"), F.count(F.lit(1)).cast("bigint").alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+    repeats = digests.join(groups, "digest").where(F.col("path") != F.col("original"))
+    return repeats.select("path", "original", "copies")
+
+
+REPEATED_FILES_SQL = (
+    "WITH files AS "
+    + TOP_LEVEL_FILES_SQL
+    + """
+, groups AS (SELECT content, min(path) AS original, count(*)::BIGINT AS copies FROM files GROUP BY content HAVING count(*) > 1)
+SELECT f.path, g.original, g.copies FROM files f JOIN groups g USING (content) WHERE f.path <> g.original
+"""
+)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mailroom.functions.dates import archive_date, stream_date
 from mailroom.functions.text import batch_word_count
-from mailroom.operators import aggregates, profiling, sketches, topk
+from mailroom.operators import aggregates, identities, profiling, sketches, topk
 from mailroom.operators.metrics import interval_filter, mail_metrics, with_length
 from mailroom.operators.normalize import (
     header_table,
@@ -116,6 +116,11 @@ def archive_id_collisions(spark: SparkSession, warehouse: str) -> DataFrame:
     return profiling.id_collisions(top_level_files(archive_listing(spark, warehouse)))
 
 
+def archive_repeated_files(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Top-level archive files that repeat an earlier file's content."""
+    return profiling.repeated_files(top_level_files(archive_listing(spark, warehouse)))
+
+
 def archive_skipped_files(spark: SparkSession, warehouse: str) -> DataFrame:
     return skipped_files(archive_listing(spark, warehouse))
 
@@ -198,6 +203,10 @@ def monthly_length_quantiles_approx(spark: SparkSession, warehouse: str) -> Data
     return sketches.length_quantiles_approx(stored_mails(spark, warehouse))
 
 
+def stored_sender_identities(spark: SparkSession, warehouse: str) -> DataFrame:
+    return identities.sender_identities(stored_mails(spark, warehouse))
+
+
 def twenty_frequent_words_approx(spark: SparkSession, warehouse: str) -> DataFrame:
     return sketches.frequent_words_approx(stored_mails(spark, warehouse), 20)
 
