@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from mailroom.functions.dates import archive_date, stream_date
 from mailroom.functions.text import batch_word_count
 from mailroom.operators import aggregates, identities, profiling, sketches, topk
-from mailroom.operators.metrics import interval_filter, mail_metrics, with_length
+from mailroom.operators.metrics import interval_filter, mail_metrics, sender_averages_by_sql, with_length
 from mailroom.operators.normalize import (
     header_table,
     mail_body,
@@ -163,6 +163,11 @@ def second_quarter_sender_averages(spark: SparkSession, warehouse: str) -> DataF
     return aggregates.sender_averages(second_quarter_mails(spark, warehouse))
 
 
+def second_quarter_sender_averages_by_sql(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The same table as :func:`second_quarter_sender_averages`, stated in Spark SQL over a view."""
+    return sender_averages_by_sql(spark, second_quarter_mails(spark, warehouse))
+
+
 def top_five_senders_by_mails(spark: SparkSession, warehouse: str) -> DataFrame:
     return topk.top_senders_by_mails(stored_mails(spark, warehouse), 5)
 

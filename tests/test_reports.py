@@ -140,3 +140,12 @@ def test_sender_report_with_no_mail_is_an_empty_array(spark, tables, scratch):
         "timestamp": "t",
         "statistics": [],
     }
+
+
+def test_metrics_views_answer_sql(spark, tables):
+    from mailroom.operators.metrics import overall_averages_by_sql
+
+    mails = interval_filter(read_mail_tables(spark, list(tables)), "2001-05-01", "2001-06-01")
+    row = overall_averages_by_sql(spark, mails).collect()[0]
+    assert (row["mails"], row["avgLength"], row["avgNoOfRecipients"]) == (3, 4.0, 1.0)
+    assert spark.sql("SELECT count(*) AS n FROM email_by_sender_view").collect()[0]["n"] == 3
