@@ -6,14 +6,16 @@ counters it changed. A ``foreachBatch`` sink publishes those changes:
 
 * sender totals are appended to a change table tagged with the batch id; the
   current totals are each sender's row from its latest batch;
-* per-date rankings are kept as small snapshots. Counters only grow, so a
-  key that did not change in a batch cannot enter a top-k it was not in;
-  the new top k of a date is the top k of its previous top k and its
-  changed keys. Each batch therefore reads only the last snapshot
-  (at most 3 * k rows per date), never the full counter state.
-
-Sinks append; a batch that is replayed after a failure writes rows equal to
-the first attempt's, which the readers collapse.
+* per-date rankings are kept as small snapshots, one folder per batch.
+  Counters only grow, so a key that did not change in a batch cannot enter
+  a top-k it was not in; the new top k of a date is the top k of its
+  previous top k and its changed keys. Each batch therefore reads only the
+  previous batch's snapshot (at most 3 * k + 1 rows per date), never the full
+  counter state or older snapshots.
+
+A batch that is replayed after a failure writes rows equal to the first
+attempt's: the change table collapses them when read, and a snapshot
+folder is overwritten.
 """
 
 from __future__ import annotations
@@ -98,15 +100,41 @@ def date_counters(mails: DataFrame) -> DataFrame:
     )
 
 
+# Rows of a published ranking snapshot.
+_SNAPSHOT_SCHEMA = "date date, kind string, key string, value bigint, rank int"
+
+
+def _snapshot_path(snapshots: str, batch_id: int) -> str:
+    return f"{snapshots.rstrip('/')}/batch_id={batch_id}"
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(_SNAPSHOT_SCHEMA).parquet(path)
+    except AnalysisException:
+        return None
+
+
 def _latest_snapshot(spark: SparkSession, snapshots: str, before: int) -> DataFrame | None:
+    """The snapshot of the latest batch before ``before``.
+
+    Batch ids are consecutive, so normally the snapshot of ``before - 1`` is
+    read directly; the whole folder is listed only when it is missing.
+    """
+    if before > 0:
+        direct = _read_parquet(spark, _snapshot_path(snapshots, before - 1))
+        if direct is not None:
+            return direct
     try:
         published = spark.read.parquet(snapshots)
     except AnalysisException:
         return None
+    if "batch_id" not in published.columns:
+        return None
     last = published.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
     if last is None:
         return None
-    return published.where(F.col("batch_id") == last).drop("batch_id").distinct()
+    return _read_parquet(spark, _snapshot_path(snapshots, last))
 
 
 def start_top_statistics(
@@ -130,8 +158,9 @@ def start_top_statistics(
                 candidates.select("date", "kind", "key"), ["date", "kind", "key"], "left_anti"
             )
             candidates = candidates.unionByName(kept)
-        top = rank_rows(candidates, keys, "value", "key", k)
-        top.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(snapshots)
+        top = rank_rows(candidates, keys, "value", "key", k).select("date", "kind", "key", "value", "rank")
+        # A replayed batch overwrites its own snapshot with the same rows.
+        top.write.mode("overwrite").parquet(_snapshot_path(snapshots, batch_id))
 
     writer = counters.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return (writer.trigger(**trigger) if trigger else writer).start()
