@@ -26,16 +26,21 @@ MISSING = "missing"
 UNREADABLE = "unreadable"
 
 
-def header_key_counts(raw: DataFrame, key_col: str = "path", content_col: str = "content") -> DataFrame:
+def header_key_counts(raw: DataFrame, content_col: str = "content") -> DataFrame:
     """Per header key: number of header lines and of files carrying it.
 
-    Lines are first counted per (key, file), so the shuffle by key carries
-    one partial row per key and task however common a key is.
+    Each file first counts its own lines per distinct key inside the row,
+    so the only shuffle carries one partial row per key and task, however
+    many files there are.
     """
-    keys = raw.select(F.col(key_col).alias("file"), F.explode(header_keys(F.col(content_col))).alias("key"))
-    per_file = keys.groupBy("key", "file").agg(F.count(F.lit(1)).alias("lines"))
-    return per_file.groupBy("key").agg(
-        F.sum("lines").cast("bigint").alias("lines"), F.count(F.lit(1)).cast("bigint").alias("files")
+    keys = header_keys(F.col(content_col))
+    per_file = F.transform(
+        F.array_distinct(keys),
+        lambda k: F.struct(k.alias("key"), F.size(F.filter(keys, lambda x: x == k)).alias("lines")),
+    )
+    entries = raw.select(F.explode(per_file).alias("entry"))
+    return entries.groupBy(F.col("entry.key").alias("key")).agg(
+        F.sum("entry.lines").cast("bigint").alias("lines"), F.count(F.lit(1)).cast("bigint").alias("files")
     )
 
 
