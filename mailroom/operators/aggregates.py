@@ -199,3 +199,53 @@ SELECT id, date, "from", recipients, subject, body FROM mails
 WHERE date >= DATE '2001-04-01' AND date < DATE '2001-07-01'
 """
 )
+
+
+def sender_daily_activity(mails: DataFrame) -> DataFrame:
+    """Per sender and mail date: mails and words (batch word count), null dates left out.
+
+    The batch counterpart of the stream's per-sender activity, keyed on the
+    mail's own date rather than its arrival time.
+    """
+    return (
+        mails.where(F.col("date").isNotNull())
+        .groupBy(F.col("from").alias("sender"), "date")
+        .agg(
+            F.count(F.lit(1)).alias("mails"),
+            F.sum(batch_word_count(F.col("body"))).cast("bigint").alias("words"),
+        )
+    )
+
+
+SENDER_DAILY_ACTIVITY_SQL = (
+    STORED_MAILS_SQL
+    + """
+SELECT "from" AS sender, date, count(*) AS mails, sum(length)::BIGINT AS words
+FROM measured WHERE date IS NOT NULL GROUP BY 1, 2
+"""
+)
+
+
+def repeated_mails(mails: DataFrame) -> DataFrame:
+    """Mail records stored more than once, identical in all six columns, with the number of copies.
+
+    Rows are compared by the SHA-256 digest of their JSON rendering, so the
+    shuffle carries 32-byte digests and counts (partially aggregated), not
+    bodies; the descriptive columns of a group are taken from one of its rows.
+    """
+    columns = ["id", "date", "from", "recipients", "subject", "body"]
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])).cast("binary"), 256)
+    grouped = mails.groupBy(digest.alias("digest")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("copies"),
+        F.first(F.struct("id", "date", "from", "subject")).alias("mail"),
+    )
+    return grouped.where(F.col("copies") > 1).select("mail.id", "mail.date", "mail.from", "mail.subject", "copies")
+
+
+REPEATED_MAILS_SQL = (
+    STORED_MAILS_SQL
+    + """
+SELECT id, date, "from", subject, count(*)::BIGINT AS copies
+FROM mails GROUP BY id, date, "from", recipients, subject, body HAVING count(*) > 1
+"""
+)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mailroom.functions.dates import archive_date, stream_date
 from mailroom.functions.text import batch_word_count
-from mailroom.operators import aggregates, identities, profiling, sketches, topk
+from mailroom.operators import aggregates, identities, profiling, sketches, threads, topk
 from mailroom.operators.metrics import interval_filter, mail_metrics, sender_averages_by_sql, with_length
 from mailroom.operators.normalize import (
     header_table,
@@ -212,6 +212,18 @@ def stored_sender_identities(spark: SparkSession, warehouse: str) -> DataFrame:
     return identities.sender_identities(stored_mails(spark, warehouse))
 
 
+def sender_daily_activity(spark: SparkSession, warehouse: str) -> DataFrame:
+    return aggregates.sender_daily_activity(stored_mails(spark, warehouse))
+
+
+def stored_mail_repeats(spark: SparkSession, warehouse: str) -> DataFrame:
+    return aggregates.repeated_mails(stored_mails(spark, warehouse))
+
+
+def subject_threads(spark: SparkSession, warehouse: str) -> DataFrame:
+    return threads.subject_threads(stored_mails(spark, warehouse))
+
+
 def twenty_frequent_words_approx(spark: SparkSession, warehouse: str) -> DataFrame:
     return sketches.frequent_words_approx(stored_mails(spark, warehouse), 20)
 
