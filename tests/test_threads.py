@@ -33,8 +33,9 @@ SPELLINGS = [
     ("ann@example.com", "ann@example.com"),
     ("Ann@Example.COM  ", "ann@example.com"),
     ('"Doe, Ann" <ann@example.com>', "ann@example.com"),
-    ("José@example.com", "josé@example.com"),
-    ("josé@example.com", "josé@example.com"),
+    # Composed and decomposed forms of the same accented letter.
+    ("Jos\u00e9@example.com", "jos\u00e9@example.com"),
+    ("jose\u0301@example.com", "jos\u00e9@example.com"),
     ("   ", ""),
     ("<>", "<>"),
 ]
