@@ -30,9 +30,10 @@ def write_json_array_report(stamp: str, entries: DataFrame, key: str, field: str
     by the file system rather than by one task's memory: every task renders
     its own entries to JSON, a range shuffle sorts them, and a single writer
     task streams them into the file. Rows are joined by a space (JSON
-    whitespace), so the report stays on one line. ``entries`` is read twice
-    (once to find the first element), so pass a stored or checkpointed
-    table. Fails if ``path`` exists.
+    whitespace), so the report stays on one line, in a ``part-*.json`` file
+    like the JSON writer's. ``entries`` is read twice (once to find the
+    first element), so pass a stored or checkpointed table. Fails if
+    ``path`` exists.
     """
     spark = entries.sparkSession
     bounds = entries.agg(
@@ -63,6 +64,18 @@ def write_json_array_report(stamp: str, entries: DataFrame, key: str, field: str
     rows = edge(0, head_text).unionByName(body).unionByName(edge(2, "]}"))
     ordered = rows.orderBy("part", F.col("sort_key").asc_nulls_first()).select("value")
     ordered.coalesce(1).write.mode("errorifexists").option("lineSep", " ").text(path)
+    _name_parts_json(spark, path)
+
+
+def _name_parts_json(spark: SparkSession, folder: str) -> None:
+    """Give the text part files this job just wrote in ``folder`` the ``.json`` extension."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("part-") and name.endswith(".txt"):
+            fs.rename(status.getPath(), jvm.org.apache.hadoop.fs.Path(root, name[: -len(".txt")] + ".json"))
 
 
 def read_json_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

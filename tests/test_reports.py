@@ -122,6 +122,7 @@ def test_sender_report_streams_one_sorted_json_line(spark, scratch):
     target = os.path.join(scratch, "s")
     back = reports.write_sender_interval_report(spark, [table], None, None, target, "2024-01-01 00:00:00").collect()
     parts = [f for f in os.listdir(target) if f.startswith("part-")]
+    assert len(parts) == 1 and parts[0].endswith(".json")
     text = "".join(open(os.path.join(target, f), encoding="utf-8").read() for f in parts)
     assert "\n" not in text.strip()
     report = json.loads(text)
