@@ -29,18 +29,26 @@ UNREADABLE = "unreadable"
 def header_key_counts(raw: DataFrame, content_col: str = "content") -> DataFrame:
     """Per header key: number of header lines and of files carrying it.
 
-    Each file first counts its own lines per distinct key inside the row,
-    so the only shuffle carries one partial row per key and task, however
-    many files there are.
+    Every file yields one (key, 1 line, 0 files) entry per header line and one
+    (key, 0 lines, 1 file) entry per distinct key, so a single partially
+    aggregated shuffle by key finishes the count: it carries one row per
+    key and task, however many files there are. Only code-generated array
+    functions are used, and the keys are extracted once per file.
     """
-    keys = header_keys(F.col(content_col))
-    per_file = F.transform(
-        F.array_distinct(keys),
-        lambda k: F.struct(k.alias("key"), F.size(F.filter(keys, lambda x: x == k)).alias("lines")),
-    )
-    entries = raw.select(F.explode(per_file).alias("entry"))
-    return entries.groupBy(F.col("entry.key").alias("key")).agg(
-        F.sum("entry.lines").cast("bigint").alias("lines"), F.count(F.lit(1)).cast("bigint").alias("files")
+    keys = raw.select(header_keys(F.col(content_col)).alias("keys"))
+    distinct = F.array_distinct("keys")
+
+    def entries(arr: F.Column, lines: int, files: int) -> F.Column:
+        n = F.size(arr)
+        return F.arrays_zip(
+            arr.alias("key"),
+            F.array_repeat(F.lit(lines), n).alias("lines"),
+            F.array_repeat(F.lit(files), n).alias("files"),
+        )
+
+    exploded = keys.select(F.explode(F.concat(entries(F.col("keys"), 1, 0), entries(distinct, 0, 1))).alias("e"))
+    return exploded.groupBy(F.col("e.key").alias("key")).agg(
+        F.sum("e.lines").cast("bigint").alias("lines"), F.sum("e.files").cast("bigint").alias("files")
     )
 
 
