@@ -67,12 +67,12 @@ def write_sender_interval_report(
 ) -> DataFrame:
     """Write the per-sender report of the tables at ``paths`` for ``[start, end)``; return it read back.
 
-    The per-sender averages are aggregated once and checkpointed (one row
-    per sender), then streamed into the report in sender order.
+    The per-sender averages are aggregated in parallel and streamed into
+    the report in sender order by one writer task.
     """
     stamp = stamp or report_stamp()
     mails = interval_filter(read_mail_tables(spark, paths), start, end)
-    write_json_array_report(stamp, sender_entries(mails).checkpoint(), "sender", "statistics", target)
+    write_json_array_report(stamp, sender_entries(mails), "sender", "statistics", target)
     return read_json_report(spark, target, SENDER_REPORT_SCHEMA)
 
 

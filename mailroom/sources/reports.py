@@ -28,32 +28,17 @@ def write_json_array_report(stamp: str, entries: DataFrame, key: str, field: str
 
     The array is never built as one value, so the report's size is bounded
     by the file system rather than by one task's memory: every task renders
-    its own entries to JSON, a range shuffle sorts them, and a single writer
-    task streams them into the file. Rows are joined by a space (JSON
-    whitespace), so the report stays on one line, in a ``part-*.json`` file
-    like the JSON writer's. ``entries`` is read twice (once to find the
-    first element), so pass a stored or checkpointed table. Fails if
+    its own entries to JSON, the rendered entries are shuffled to the single
+    writer task, which sorts them (spilling as needed), puts a comma before
+    every entry but the first and streams them into the file. Rows are
+    joined by a space (JSON whitespace), so the report stays on one line, in
+    a ``part-*.json`` file like the JSON writer's. One Spark job; fails if
     ``path`` exists.
     """
     spark = entries.sparkSession
-    bounds = entries.agg(
-        F.max(F.col(key).isNull()).alias("has_null"),
-        F.min(key).alias("least"),
-    ).first()
-    if bounds["has_null"]:
-        is_first = F.col(key).isNull()
-    elif bounds["least"] is not None:
-        is_first = F.col(key) == F.lit(bounds["least"])
-    else:
-        is_first = F.lit(False)
-
-    element = F.to_json(F.struct(*[F.col(c) for c in entries.columns]))
     key_type = entries.schema[key].dataType
-    body = entries.select(
-        F.lit(1).alias("part"),
-        F.col(key).alias("sort_key"),
-        F.when(is_first, element).otherwise(F.concat(F.lit(","), element)).alias("value"),
-    )
+    element = F.to_json(F.struct(*[F.col(c) for c in entries.columns]))
+    body = entries.select(F.lit(1).alias("part"), F.col(key).alias("sort_key"), element.alias("value"))
     head_text = "{" + json.dumps("timestamp") + ":" + json.dumps(stamp) + "," + json.dumps(field) + ":["
 
     def edge(part: int, text: str) -> DataFrame:
@@ -62,8 +47,15 @@ def write_json_array_report(stamp: str, entries: DataFrame, key: str, field: str
         )
 
     rows = edge(0, head_text).unionByName(body).unionByName(edge(2, "]}"))
-    ordered = rows.orderBy("part", F.col("sort_key").asc_nulls_first()).select("value")
-    ordered.coalesce(1).write.mode("errorifexists").option("lineSep", " ").text(path)
+    ordered = rows.repartition(1).sortWithinPartitions("part", F.col("sort_key").asc_nulls_first())
+    # In the one sorted partition the head is row 0 and the first entry row 1.
+    position = ordered.withColumn("position", F.monotonically_increasing_id())
+    text = position.select(
+        F.when((F.col("part") == F.lit(1)) & (F.col("position") > F.lit(1)), F.concat(F.lit(","), F.col("value")))
+        .otherwise(F.col("value"))
+        .alias("value")
+    )
+    text.write.mode("errorifexists").option("lineSep", " ").text(path)
     _name_parts_json(spark, path)
 
 
