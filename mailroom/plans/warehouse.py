@@ -126,8 +126,8 @@ def archive_skipped_files(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def archive_undated_quarantine(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Quarantine the archive files whose date does not read; return the quarantine table."""
-    return ingest.quarantine_undated(spark, archive_listing(spark, warehouse), new_work_dir(spark, "undated"))
+    """Ingest the archive listing and return the quarantine of undated files written beside it."""
+    return ingest.ingest_mail_listing(spark, archive_listing(spark, warehouse), new_work_dir(spark, "ingested"))
 
 
 def archive_validation(spark: SparkSession, warehouse: str) -> DataFrame:

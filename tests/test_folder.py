@@ -52,3 +52,22 @@ def test_ingest_writes_once(spark, scratch):
         raised = True
     assert raised
     assert spark.read.parquet(target).count() == 4
+
+
+def test_listing_ingest_writes_undated_quarantine_beside_table(spark, scratch):
+    # Made-up listing rows: one dated mail, one without a Date line, one with an unreadable one.
+    files = spark.createDataFrame(
+        [
+            ("a", "Date: Mon, 14 May 2001 16:39:00 -0700\nFrom: ann\n"),
+            ("b", "From: bob\n"),
+            ("c", "Date: TBD\nFrom: cy\n"),
+            ("sub/d", "From: dee\n"),
+        ],
+        "path string, content string",
+    )
+    target = os.path.join(scratch, "mails")
+    quarantine = ingest.ingest_mail_listing(spark, files, target)
+    assert spark.read.parquet(target).count() == 3
+    assert os.path.isdir(ingest.undated_path(target))
+    rows = sorted((r["path"], r["reason"], r["last_value"], r["date_lines"]) for r in quarantine.collect())
+    assert rows == [("b", "missing", None, 0), ("c", "unreadable", "TBD", 1)]
