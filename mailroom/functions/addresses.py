@@ -47,3 +47,17 @@ SENDER_KEY_SQL = (
     "THEN regexp_extract({col}, '<([^<>]*)>[\\t\\n\\x0B\\f\\r \\p{{Z}}]*$', 1) ELSE {col} END, "
     "'^[\\t\\n\\x0B\\f\\r \\p{{Z}}]+|[\\t\\n\\x0B\\f\\r \\p{{Z}}]+$', '', 'g')))"
 )
+
+
+# An e-mail address inside free text: no blanks, separators, brackets or quotes around the @.
+ADDRESS_PATTERN = r"[^\t\n\x0B\f\r ,;<>\"']+@[^\t\n\x0B\f\r ,;<>\"']+"
+
+
+def address_tokens(text: Column) -> Column:
+    """Every e-mail address written in ``text``, in order; null for null text."""
+    return F.regexp_extract_all(text, F.lit(ADDRESS_PATTERN), 0)
+
+
+def address_key(address: Column) -> Column:
+    """Comparable form of an address: Unicode normal form C, lower case."""
+    return F.lower(nfc(address))

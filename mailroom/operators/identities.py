@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailroom.functions.addresses import SENDER_KEY_SQL, sender_key
+from mailroom.functions.addresses import ADDRESS_PATTERN, SENDER_KEY_SQL, address_key, address_tokens, sender_key
 from mailroom.operators.aggregates import STORED_MAILS_SQL
 
 
@@ -56,3 +56,42 @@ SELECT sender_key, sum(mails)::BIGINT AS mails, count(*)::BIGINT AS spellings,
 FROM keyed WHERE sender_key <> '' GROUP BY sender_key
 """
 )
+
+
+def recipient_reach(mails: DataFrame) -> DataFrame:
+    """Per sender (exact ``from``, null and ``''`` left out): distinct recipient addresses and mentions.
+
+    Recipient entries are free text, often several addresses or display
+    names; every address written in an entry counts, compared in Unicode
+    normal form C and lower case. ``mentions`` counts every occurrence.
+    Senders whose entries hold no address are absent.
+
+    Occurrences are first counted per (sender, address as written) with
+    partial aggregation; the Unicode step then runs once per such pair, and
+    two small aggregations finish the distinct count.
+    """
+    real = F.col("from").isNotNull() & (F.col("from") != F.lit(""))
+    entries = mails.where(real).select(F.col("from").alias("sender"), F.explode("recipients").alias("entry"))
+    written = entries.select("sender", F.explode(address_tokens(F.col("entry"))).alias("written"))
+    per_written = written.groupBy("sender", "written").agg(F.count(F.lit(1)).alias("n"))
+    per_address = per_written.groupBy("sender", address_key(F.col("written")).alias("address")).agg(
+        F.sum("n").alias("n")
+    )
+    return per_address.groupBy("sender").agg(
+        F.count(F.lit(1)).cast("bigint").alias("addresses"), F.sum("n").cast("bigint").alias("mentions")
+    )
+
+
+RECIPIENT_REACH_SQL = (
+    STORED_MAILS_SQL
+    + """, entries AS (
+    SELECT "from" AS sender, unnest(recipients) AS entry FROM mails WHERE "from" IS NOT NULL AND "from" <> ''
+), written AS (
+    SELECT sender, unnest(regexp_extract_all(entry, '"""
+    + ADDRESS_PATTERN.replace("'", "''")
+    + """', 0)) AS written FROM entries WHERE entry IS NOT NULL
+)
+SELECT sender, count(DISTINCT lower(nfc_normalize(written)))::BIGINT AS addresses, count(*)::BIGINT AS mentions
+FROM written GROUP BY sender
+"""
+)

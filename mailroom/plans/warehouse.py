@@ -212,6 +212,10 @@ def stored_sender_identities(spark: SparkSession, warehouse: str) -> DataFrame:
     return identities.sender_identities(stored_mails(spark, warehouse))
 
 
+def recipient_reach(spark: SparkSession, warehouse: str) -> DataFrame:
+    return identities.recipient_reach(stored_mails(spark, warehouse))
+
+
 def sender_daily_activity(spark: SparkSession, warehouse: str) -> DataFrame:
     return aggregates.sender_daily_activity(stored_mails(spark, warehouse))
 

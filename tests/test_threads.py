@@ -66,3 +66,20 @@ def test_threads_and_repeats(spark):
         6, 2, day, day + dt.timedelta(days=3))
     repeats = sorted((r["id"], r["copies"]) for r in repeated_mails(mails).collect())
     assert repeats == [(1, 2), (2, 3)]
+
+
+def test_recipient_reach_counts_addresses_not_entries(spark):
+    from mailroom.operators.identities import recipient_reach
+
+    day = dt.date(2001, 5, 1)
+    # Made-up recipient entries: lists, display names, case and a name without an address.
+    rows = [
+        (1, day, "ann", ['"Doe, Bob" <bob@x.org>, cy@x.org', "Ann Doe"], "", ""),
+        (2, day, "ann", ["BOB@x.org", None], "", ""),
+        (3, day, "", ["dee@x.org"], "", ""),
+        (4, day, None, ["dee@x.org"], "", ""),
+        (5, day, "eve", None, "", ""),
+    ]
+    reach = {r["sender"]: (r["addresses"], r["mentions"]) for r in recipient_reach(
+        spark.createDataFrame(rows, MAIL_SCHEMA)).collect()}
+    assert reach == {"ann": (2, 3)}
