@@ -4,8 +4,9 @@ Both jobs keep their counters in Spark's state store (so in the
 checkpoint) and run in ``update`` mode: each micro-batch emits only the
 counters it changed. A ``foreachBatch`` sink publishes those changes:
 
-* sender totals are appended to a change table tagged with the batch id; the
-  current totals are each sender's row from its latest batch;
+* sender totals a batch changed go to a folder per batch; every few batches
+  the current totals are also compacted into a snapshot, so the current
+  totals are one snapshot plus the few change folders after it;
 * per-date rankings are kept as small snapshots, one folder per batch.
   Counters only grow, so a key that did not change in a batch cannot enter
   a top-k it was not in; the new top k of a date is the top k of its
@@ -48,6 +49,16 @@ def sender_totals(mails: DataFrame) -> DataFrame:
     )
 
 
+# Rows of the sender-totals change folders (``batch_id`` is the folder) and snapshots.
+_TOTALS_SCHEMA = "from string, mail_count bigint, total_length bigint, last_seen timestamp, batch_id bigint"
+_SNAPSHOT_TOTALS_SCHEMA = "from string, mail_count bigint, total_length bigint, last_seen timestamp"
+_COMPACTED = "_compacted"
+
+
+def _batch_folder(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/batch_id={batch_id}"
+
+
 def start_sender_totals(
     spark: SparkSession,
     watch: str,
@@ -55,26 +66,64 @@ def start_sender_totals(
     checkpoint: str,
     time_source: str = LANDED,
     trigger: dict[str, Any] | None = None,
+    compact_every: int = 50,
 ) -> StreamingQuery:
-    """Keep per-sender totals current; each batch appends its changed totals to ``changes``."""
+    """Keep per-sender totals current in ``changes``, updated after every batch.
+
+    Each batch writes the totals it changed to ``changes/batch_id=<id>``.
+    Every ``compact_every`` batches the current totals are also written as a
+    snapshot (``changes/_compacted/batch_id=<id>``), so readers combine one
+    snapshot with at most ``compact_every`` change folders instead of the
+    whole history. A replayed batch overwrites its folders with equal rows.
+    """
     totals = sender_totals(normalize_stream(mail_file_stream(spark, watch), time_source))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(changes)
+        batch.write.mode("overwrite").parquet(_batch_folder(changes, batch_id))
+        if batch_id > 0 and batch_id % compact_every == 0:
+            snapshot = _current_totals(batch.sparkSession, changes, batch_id)
+            snapshot.write.mode("overwrite").parquet(_batch_folder(f"{changes.rstrip('/')}/{_COMPACTED}", batch_id))
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-def current_sender_totals(spark: SparkSession, changes: str) -> DataFrame:
-    """The current totals: every sender's row from its latest batch."""
-    rows = spark.read.parquet(changes)
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _current_totals(spark: SparkSession, changes: str, upto: int) -> DataFrame:
+    """Every sender's latest totals as of batch ``upto``.
+
+    Starts from the latest snapshot at or before ``upto`` (its rows count as
+    of its batch) and applies the change folders after it.
+    """
+    compacted_root = f"{changes.rstrip('/')}/{_COMPACTED}"
+    rows = _read(spark, changes, _TOTALS_SCHEMA)
+    if rows is None:
+        return spark.createDataFrame([], _SNAPSHOT_TOTALS_SCHEMA)
+    rows = rows.where(F.col("batch_id") <= upto)
+    snapshots = _read(spark, compacted_root, _TOTALS_SCHEMA)
+    base = None if snapshots is None else snapshots.where(F.col("batch_id") <= upto).agg(F.max("batch_id")).first()[0]
+    if base is not None:
+        snapshot = _read(spark, _batch_folder(compacted_root, base), _SNAPSHOT_TOTALS_SCHEMA)
+        rows = snapshot.withColumn("batch_id", F.lit(base).cast("bigint")).unionByName(
+            rows.where(F.col("batch_id") > base)
+        )
     latest = rows.groupBy("from").agg(
         F.max_by(F.struct("mail_count", "total_length", "last_seen"), F.col("batch_id")).alias("t")
     )
     return latest.select("from", "t.mail_count", "t.total_length", "t.last_seen")
 
 
+def current_sender_totals(spark: SparkSession, changes: str) -> DataFrame:
+    """The current totals: every sender's row from its latest batch."""
+    return _current_totals(spark, changes, 1 << 62)
+
+
 def date_counters(mails: DataFrame) -> DataFrame:
     """Per (date, kind, key) running counters: mails and words per sender, occurrences per word."""
     real_sender = F.col("from").isNotNull() & (F.col("from") != F.lit(""))

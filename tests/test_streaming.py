@@ -64,3 +64,18 @@ def test_watermark_closes_groups_and_drops_late_files(spark, scratch):
         seen = written
     late = spark.read.parquet(late_out).collect()
     assert [os.path.basename(r["path"]) for r in late] == ["step3-0.eml"]
+
+
+def test_sender_totals_survive_restarts_and_compaction(spark, scratch):
+    from mailroom.streaming import totals
+
+    watch, out, check = (os.path.join(scratch, n) for n in ("watch", "totals", "check"))
+    os.makedirs(watch)
+    for step, files in enumerate(STEPS):
+        land(watch, step, files)
+        query = totals.start_sender_totals(spark, watch, out, check, trigger={"availableNow": True}, compact_every=2)
+        query.awaitTermination()
+    assert os.path.isdir(os.path.join(out, "_compacted"))
+    seconds = F.col("last_seen").cast("long") - F.lit(int(BASE.timestamp()))
+    rows = totals.current_sender_totals(spark, out).select("from", "mail_count", "total_length", seconds).collect()
+    assert {tuple(r) for r in rows} == {("a", 3, 9, 30), ("b", 2, 10, 0), ("c", 2, 2, 300)}
