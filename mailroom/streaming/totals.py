@@ -15,8 +15,7 @@ counters it changed. A ``foreachBatch`` sink publishes those changes:
   counter state or older snapshots.
 
 A batch that is replayed after a failure writes rows equal to the first
-attempt's: the change table collapses them when read, and a snapshot
-folder is overwritten.
+attempt's and overwrites its own folders.
 """
 
 from __future__ import annotations
