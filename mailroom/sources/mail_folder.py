@@ -16,6 +16,7 @@ Two forms of a folder are supported:
 
 from __future__ import annotations
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +55,31 @@ def _normal_uri(uri: Column) -> Column:
     return F.regexp_replace(uri, r"^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
 
 
+# Columns of Spark's binaryFile source; any other column comes from partition discovery.
+_FILE_COLUMNS = {"path", "modificationTime", "length", "content"}
+
+
+def _top_level_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """A binaryFile scan that reads the top-level files of ``folder``.
+
+    A plain scan never opens files in subfolders. A subfolder named like a
+    partition (``key=value``) turns on partition discovery, which hides the
+    top-level files or fails beside plain subfolders; only then is the
+    folder scanned recursively, and files in subfolders are read and
+    dropped by path.
+    """
+    recursive = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    try:
+        flat = spark.read.format("binaryFile").load(folder)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "CONFLICTING_DIRECTORY_STRUCTURES":
+            raise
+        return recursive.load(folder)
+    if set(flat.columns) == _FILE_COLUMNS:
+        return flat
+    return recursive.load(folder)
+
+
 def read_mail_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read the top-level files of ``folder`` whole: one row (path, content) per file.
 
@@ -62,12 +88,12 @@ def read_mail_folder(spark: SparkSession, folder: str) -> DataFrame:
     those are found in the scan's own listing and added as empty mails.
     """
     root = _qualified_root(spark, folder) + "/"
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    scan = _top_level_scan(spark, folder)
     relative = F.substring(_normal_uri(F.col("path")), len(root) + 1, 1 << 30)
     top = scan.select(relative.alias("path"), "content").where(~F.col("path").contains("/"))
     read = top.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
 
-    listed = [p for p in scan.inputFiles()]
+    listed = scan.inputFiles()
     if not listed:
         return read
     listing = spark.createDataFrame([(p,) for p in listed], "uri string")

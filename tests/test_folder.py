@@ -71,3 +71,27 @@ def test_listing_ingest_writes_undated_quarantine_beside_table(spark, scratch):
     assert os.path.isdir(ingest.undated_path(target))
     rows = sorted((r["path"], r["reason"], r["last_value"], r["date_lines"]) for r in quarantine.collect())
     assert rows == [("b", "missing", None, 0), ("c", "unreadable", "TBD", 1)]
+
+
+def test_plain_subfolders_are_not_opened(spark, scratch):
+    folder = os.path.join(scratch, "flat")
+    for name, data in {"a.eml": b"From: ann\n", "sub/b.eml": b"From: bob\n", "sub/deeper/c.eml": b""}.items():
+        path = os.path.join(folder, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as handle:
+            handle.write(data)
+    df = read_mail_folder(spark, folder)
+    assert {r["path"]: r["content"] for r in df.collect()} == {"a.eml": "From: ann\n"}
+    assert all("sub" not in f for f in df.inputFiles())
+
+
+def test_partition_named_subfolder_does_not_hide_top_level_files(spark, scratch):
+    folder = os.path.join(scratch, "parted")
+    for name, data in {"a.eml": b"From: ann\n", "k=1/b.eml": b"From: bob\n"}.items():
+        path = os.path.join(folder, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as handle:
+            handle.write(data)
+    df = read_mail_folder(spark, folder)
+    assert df.columns == ["path", "content"]
+    assert {r["path"]: r["content"] for r in df.collect()} == {"a.eml": "From: ann\n"}
