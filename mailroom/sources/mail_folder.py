@@ -59,6 +59,15 @@ def _normal_uri(uri: Column) -> Column:
 _FILE_COLUMNS = {"path", "modificationTime", "length", "content"}
 
 
+def _has_partition_named_subfolder(spark: SparkSession, folder: str) -> bool:
+    """True when a top-level subfolder of ``folder`` is named like a partition (``key=value``)."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/*=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    matches = fs.globStatus(pattern)
+    return matches is not None and any(status.isDirectory() for status in matches)
+
+
 def _top_level_scan(spark: SparkSession, folder: str) -> DataFrame:
     """A binaryFile scan that reads the top-level files of ``folder``.
 
@@ -66,9 +75,12 @@ def _top_level_scan(spark: SparkSession, folder: str) -> DataFrame:
     partition (``key=value``) turns on partition discovery, which hides the
     top-level files or fails beside plain subfolders; only then is the
     folder scanned recursively, and files in subfolders are read and
-    dropped by path.
+    dropped by path. Top-level partition-named subfolders are found with one
+    glob, so the folder is listed once.
     """
     recursive = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if _has_partition_named_subfolder(spark, folder):
+        return recursive.load(folder)
     try:
         flat = spark.read.format("binaryFile").load(folder)
     except SparkRuntimeException as error:
