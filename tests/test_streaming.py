@@ -79,3 +79,27 @@ def test_sender_totals_survive_restarts_and_compaction(spark, scratch):
     seconds = F.col("last_seen").cast("long") - F.lit(int(BASE.timestamp()))
     rows = totals.current_sender_totals(spark, out).select("from", "mail_count", "total_length", seconds).collect()
     assert {tuple(r) for r in rows} == {("a", 3, 9, 30), ("b", 2, 10, 0), ("c", 2, 2, 300)}
+
+
+def test_processing_time_groups_by_micro_batch_clock(spark, scratch):
+    import time
+
+    from mailroom.streaming.source import PROCESSING
+
+    watch, out, check = (os.path.join(scratch, n) for n in ("watch", "out", "check"))
+    os.makedirs(watch)
+    # Landing times are years in the past; grouping must use the processing clock instead.
+    steps = [[("a", 0, 2), ("a", 0, 3)], [("b", 0, 1)], [("c", 0, 1)]]
+    started = dt.datetime.now(dt.timezone.utc)
+    for step, files in enumerate(steps):
+        land(watch, step, files)
+        query = activity.start_sender_activity(
+            spark, watch, out, check, delay="1 second", time_source=PROCESSING, trigger={"availableNow": True}
+        )
+        query.awaitTermination()
+        time.sleep(1.5)
+    rows = spark.read.schema(ACTIVITY_SCHEMA).json(out).collect()
+    # The first micro-batch's group closes once a batch more than a second later has run.
+    assert [(r["from"], r["mail_count"], r["total_length"]) for r in rows if r["from"] == "a"] == [("a", 2, 5)]
+    assert all(r["timestamp"].year >= started.year for r in rows)
+    assert "c" not in {r["from"] for r in rows}
