@@ -103,3 +103,54 @@ def test_processing_time_groups_by_micro_batch_clock(spark, scratch):
     assert [(r["from"], r["mail_count"], r["total_length"]) for r in rows if r["from"] == "a"] == [("a", 2, 5)]
     assert all(r["timestamp"].year >= started.year for r in rows)
     assert "c" not in {r["from"] for r in rows}
+
+
+def _landing_mails(rng_seed: int, count: int):
+    """Made-up stream mails with a few senders, dates and words, as (file name, content)."""
+    import random
+
+    rng = random.Random(rng_seed)
+    senders = ["ann@x.org", "bob@x.org", "cy@x.org", "", "dee@x.org"]
+    words = ["plan", "meeting", "the", "budget", "Plan", "notes"]
+    mails = []
+    for i in range(count):
+        day = rng.choice(["2024-03-04", "2024-03-05"])
+        body = " ".join(rng.choice(words) for _ in range(rng.randint(0, 6)))
+        mails.append((f"m{i}.eml", f"From: {rng.choice(senders)}\nDate: {day}T10:00:00.000\nTo: x@x.org\n\n{body}\n"))
+    return mails
+
+
+def test_streamed_records_and_rankings_equal_batch_results(spark, scratch):
+    from mailroom.functions.dates import stream_date
+    from mailroom.functions.text import stream_word_count
+    from mailroom.operators.normalize import normalize_mails
+    from mailroom.operators.topk import top_statistics
+    from mailroom.streaming import totals
+
+    watch = os.path.join(scratch, "watch")
+    os.makedirs(watch)
+    mails = _landing_mails(3, 60)
+    records, rec_check = os.path.join(scratch, "records"), os.path.join(scratch, "records-check")
+    top, top_check = os.path.join(scratch, "top"), os.path.join(scratch, "top-check")
+    for part in (mails[:25], mails[25:]):
+        for name, content in part:
+            with open(os.path.join(watch, name), "w", encoding="utf-8") as handle:
+                handle.write(content)
+        for query in (
+            activity.start_stream_normalize(spark, watch, records, rec_check, trigger={"availableNow": True}),
+            totals.start_top_statistics(spark, watch, top, top_check, trigger={"availableNow": True}),
+        ):
+            query.awaitTermination()
+
+    streamed = spark.read.parquet(records)
+    assert streamed.count() == len(mails)
+    batch = normalize_mails(spark.createDataFrame(mails, "path string, content string"), stream_date, keep=("path",))
+    columns = ["id", "date", "from", "recipients", "subject", "body"]
+    by_name = F.regexp_extract("path", r"[^/]*$", 0)
+    got = sorted(tuple(r) for r in streamed.select(by_name.alias("p"), *columns).collect())
+    want = sorted(tuple(r) for r in batch.select("path", *columns).collect())
+    assert got == want
+
+    expected = top_statistics(batch, "date", 5, stream_word_count(F.col("body"))).collect()
+    current = totals.current_top_statistics(spark, top).collect()
+    assert sorted(map(tuple, current)) == sorted(map(tuple, expected))
