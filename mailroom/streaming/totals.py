@@ -20,6 +20,7 @@ attempt's and overwrites its own folders.
 
 from __future__ import annotations
 
+import re
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,8 +106,7 @@ def _current_totals(spark: SparkSession, changes: str, upto: int) -> DataFrame:
     if rows is None:
         return spark.createDataFrame([], _SNAPSHOT_TOTALS_SCHEMA)
     rows = rows.where(F.col("batch_id") <= upto)
-    snapshots = _read(spark, compacted_root, _TOTALS_SCHEMA)
-    base = None if snapshots is None else snapshots.where(F.col("batch_id") <= upto).agg(F.max("batch_id")).first()[0]
+    base = _latest_batch(spark, compacted_root, upto + 1)
     if base is not None:
         snapshot = _read(spark, _batch_folder(compacted_root, base), _SNAPSHOT_TOTALS_SCHEMA)
         rows = snapshot.withColumn("batch_id", F.lit(base).cast("bigint")).unionByName(
@@ -163,26 +163,29 @@ def _read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _latest_batch(spark: SparkSession, root: str, before: int) -> int | None:
+    """The largest ``batch_id=<id>`` folder id below ``before`` under ``root``, from the listing alone."""
+    try:
+        files = spark.read.parquet(root).inputFiles()
+    except AnalysisException:
+        return None
+    ids = {int(m.group(1)) for f in files if (m := re.search(r"/batch_id=(\d+)/", f))}
+    earlier = [i for i in ids if i < before]
+    return max(earlier) if earlier else None
+
+
 def _latest_snapshot(spark: SparkSession, snapshots: str, before: int) -> DataFrame | None:
     """The snapshot of the latest batch before ``before``.
 
     Batch ids are consecutive, so normally the snapshot of ``before - 1`` is
-    read directly; the whole folder is listed only when it is missing.
+    read directly; the folder is listed only when it is missing.
     """
     if before > 0:
         direct = _read_parquet(spark, _snapshot_path(snapshots, before - 1))
         if direct is not None:
             return direct
-    try:
-        published = spark.read.parquet(snapshots)
-    except AnalysisException:
-        return None
-    if "batch_id" not in published.columns:
-        return None
-    last = published.where(F.col("batch_id") < before).agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return _read_parquet(spark, _snapshot_path(snapshots, last))
+    last = _latest_batch(spark, snapshots, before)
+    return None if last is None else _read_parquet(spark, _snapshot_path(snapshots, last))
 
 
 def start_top_statistics(
