@@ -15,7 +15,10 @@ counters it changed. A ``foreachBatch`` sink publishes those changes:
   counter state or older snapshots.
 
 A batch that is replayed after a failure writes rows equal to the first
-attempt's and overwrites its own folders.
+attempt's and overwrites its own folders. A running query removes the
+folders it wrote once nothing reads them any more (rankings older than the
+previous batch, totals before the previous snapshot), so storage stays
+bounded however long the stream runs.
 """
 
 from __future__ import annotations
@@ -74,15 +77,35 @@ def start_sender_totals(
     Every ``compact_every`` batches the current totals are also written as a
     snapshot (``changes/_compacted/batch_id=<id>``), so readers combine one
     snapshot with at most ``compact_every`` change folders instead of the
-    whole history. A replayed batch overwrites its folders with equal rows.
+    whole history, and the folders the run wrote before the previous
+    snapshot are removed, so storage stays bounded on a long stream. A
+    replayed batch overwrites its folders with equal rows.
     """
     totals = sender_totals(normalize_stream(mail_file_stream(spark, watch), time_source))
+    compacted_root = f"{changes.rstrip('/')}/{_COMPACTED}"
+    # Folders this run wrote; only these are ever removed.
+    written_changes: list[int] = []
+    written_snapshots: list[int] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         batch.write.mode("overwrite").parquet(_batch_folder(changes, batch_id))
+        written_changes.append(batch_id)
         if batch_id > 0 and batch_id % compact_every == 0:
-            snapshot = _current_totals(batch.sparkSession, changes, batch_id)
-            snapshot.write.mode("overwrite").parquet(_batch_folder(f"{changes.rstrip('/')}/{_COMPACTED}", batch_id))
+            # Built from an earlier snapshot, so a replay never reads the folder it overwrites.
+            snapshot = _current_totals(session, changes, batch_id, snapshot_before=batch_id)
+            snapshot.write.mode("overwrite").parquet(_batch_folder(compacted_root, batch_id))
+            written_snapshots.append(batch_id)
+            # The previous snapshot and the changes after it stay, for a replay of this batch.
+            previous = [b for b in written_snapshots if b < batch_id]
+            if previous:
+                kept = max(previous)
+                for b in [b for b in written_changes if b <= kept]:
+                    _remove_folder(session, _batch_folder(changes, b))
+                    written_changes.remove(b)
+                for b in [b for b in written_snapshots if b < kept]:
+                    _remove_folder(session, _batch_folder(compacted_root, b))
+                    written_snapshots.remove(b)
 
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return (writer.trigger(**trigger) if trigger else writer).start()
@@ -95,18 +118,25 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
         return None
 
 
-def _current_totals(spark: SparkSession, changes: str, upto: int) -> DataFrame:
+def _remove_folder(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _current_totals(spark: SparkSession, changes: str, upto: int, snapshot_before: int | None = None) -> DataFrame:
     """Every sender's latest totals as of batch ``upto``.
 
-    Starts from the latest snapshot at or before ``upto`` (its rows count as
-    of its batch) and applies the change folders after it.
+    Starts from the latest snapshot at or before ``upto`` (before
+    ``snapshot_before`` when given; its rows count as of its batch) and
+    applies the change folders after it.
     """
     compacted_root = f"{changes.rstrip('/')}/{_COMPACTED}"
     rows = _read(spark, changes, _TOTALS_SCHEMA)
     if rows is None:
         return spark.createDataFrame([], _SNAPSHOT_TOTALS_SCHEMA)
     rows = rows.where(F.col("batch_id") <= upto)
-    base = _latest_batch(spark, compacted_root, upto + 1)
+    base = _latest_batch(spark, compacted_root, upto + 1 if snapshot_before is None else snapshot_before)
     if base is not None:
         snapshot = _read(spark, _batch_folder(compacted_root, base), _SNAPSHOT_TOTALS_SCHEMA)
         rows = snapshot.withColumn("batch_id", F.lit(base).cast("bigint")).unionByName(
@@ -199,6 +229,8 @@ def start_top_statistics(
     """Publish per-date top-k senders (by mails, by words) and words after every batch."""
     counters = date_counters(normalize_stream(mail_file_stream(spark, watch), LANDED))
     keys = ["date", "kind"]
+    # Snapshot folders this run wrote; only these are ever removed.
+    written: list[int] = []
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         spark_ = changed.sparkSession
@@ -212,6 +244,11 @@ def start_top_statistics(
         top = rank_rows(candidates, keys, "value", "key", k).select("date", "kind", "key", "value", "rank")
         # A replayed batch overwrites its own snapshot with the same rows.
         top.write.mode("overwrite").parquet(_snapshot_path(snapshots, batch_id))
+        written.append(batch_id)
+        # Snapshots this run wrote before the previous one are no longer read.
+        for old in [b for b in written if b < batch_id - 1]:
+            _remove_folder(spark_, _snapshot_path(snapshots, old))
+            written.remove(old)
 
     writer = counters.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return (writer.trigger(**trigger) if trigger else writer).start()

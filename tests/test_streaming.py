@@ -154,3 +154,37 @@ def test_streamed_records_and_rankings_equal_batch_results(spark, scratch):
     expected = top_statistics(batch, "date", 5, stream_word_count(F.col("body"))).collect()
     current = totals.current_top_statistics(spark, top).collect()
     assert sorted(map(tuple, current)) == sorted(map(tuple, expected))
+
+
+def test_long_streams_keep_only_the_folders_still_read(spark, scratch):
+    from mailroom.streaming import totals
+
+    watch = os.path.join(scratch, "watch")
+    os.makedirs(watch)
+    out, check = os.path.join(scratch, "totals"), os.path.join(scratch, "totals-check")
+    top, top_check = os.path.join(scratch, "top"), os.path.join(scratch, "top-check")
+    # One continuous run: a run removes only folders it wrote itself.
+    queries = [
+        totals.start_sender_totals(spark, watch, out, check, compact_every=2),
+        totals.start_top_statistics(spark, watch, top, top_check),
+    ]
+    try:
+        for step in range(7):
+            land(watch, step, [("a" if step % 2 == 0 else "b", step * 10, step + 1)])
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+
+    def batches(folder):
+        return {int(n.split("=")[1]) for n in os.listdir(folder) if n.startswith("batch_id=")}
+
+    assert batches(out) == {5, 6}
+    assert batches(os.path.join(out, "_compacted")) == {4, 6}
+    assert batches(top) == {5, 6}
+    seconds = F.col("last_seen").cast("long") - F.lit(int(BASE.timestamp()))
+    rows = totals.current_sender_totals(spark, out).select("from", "mail_count", "total_length", seconds).collect()
+    assert {tuple(r) for r in rows} == {("a", 4, 16, 60), ("b", 3, 12, 50)}
+    current = totals.current_top_statistics(spark, top).collect()
+    assert [(r["timestamp"], r["topFiveSendersByMails"]) for r in current] == [(dt.date(2024, 1, 1), ["a", "b"])]
