@@ -95,3 +95,11 @@ def test_partition_named_subfolder_does_not_hide_top_level_files(spark, scratch)
     df = read_mail_folder(spark, folder)
     assert df.columns == ["path", "content"]
     assert {r["path"]: r["content"] for r in df.collect()} == {"a.eml": "From: ann\n"}
+
+
+def test_empty_folder_gives_an_empty_mail_table(spark, scratch):
+    folder = os.path.join(scratch, "empty")
+    os.makedirs(folder)
+    mails = ingest.load_mail_folder(spark, folder)
+    assert mails.columns == ["id", "date", "from", "recipients", "subject", "body"]
+    assert mails.count() == 0
