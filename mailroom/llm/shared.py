@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,17 +14,30 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """`frame`, computed once and stored in the checkpoint folder that all executors share.
+    """`frame`, computed once and stored in the checkpoint folder that all executors share."""
+    _shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def store(frame: DataFrame, name: str) -> DataFrame:
+    """`frame`, written as a new Parquet table in the shared folder and read again."""
+    path = f"{_shared_folder(frame.sparkSession)}/{name}-{uuid.uuid4().hex}.parquet"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
 
-    The folder is the session's own (`spark.checkpoint.dir`). Only a plain local session, where driver and tasks
-    are one process, gets a temporary folder when none is set; on a cluster a missing folder is an error.
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder (`spark.checkpoint.dir`).
+
+    Only a plain local session, where driver and tasks are one process, gets a temporary folder when none is set; on a
+    cluster a missing folder is an error.
     """
-    context = frame.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = frame.sparkSession.conf.get("spark.checkpoint.dir", None)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
-            if not context.master.split("[")[0] == "local":
+            if context.master.split("[")[0] != "local":
                 raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="corpus-checkpoints-")
         context.setCheckpointDir(folder)
-    return frame.checkpoint()
+    return context.getCheckpointDir()

@@ -153,6 +153,13 @@ def near_duplicates(documents: DataFrame, shingle: int, radius: int) -> DataFram
     return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def without_near_duplicates(documents: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """The documents with the smallest `doc_id` of their near-duplicate group, with all their columns."""
+    groups = near_duplicates(documents, shingle, radius)
+    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    return documents.join(dropped, "doc_id", "left_anti")
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: shingles of four words, links up to four differing bits."""
     found = near_duplicates(corpus_table(spark, folder, "documents"), shingle=4, radius=4)
