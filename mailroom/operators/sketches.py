@@ -3,18 +3,12 @@
 * Distinct senders per month use HyperLogLog++ (``approx_count_distinct``).
 * Length quantiles per month use Spark's mergeable quantile summaries
   (``percentile_approx``), which return values that occur in the data.
-* Frequent words use mergeable Misra-Gries summaries: every task reduces its
-  words to at most ``capacity`` counters before the shuffle. A counter may
-  undercount a word by at most (words seen by that task) / (capacity + 1),
-  so the summed estimate of every word is within N / (capacity + 1) of its
-  true count, where N is the number of word occurrences.
+* Frequent words use Spark's mergeable frequent-items summary
+  (``approx_top_k``), which keeps at most ``capacity`` counters per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,32 +47,8 @@ def length_quantiles_approx(mails: DataFrame, accuracy: int = 10000) -> DataFram
     )
 
 
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest count, keep what stays positive."""
-    if len(counts) <= capacity:
-        return counts
-    threshold = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts - threshold
-    return reduced[reduced > 0]
-
-
-def _summaries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch["word"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > 8 * capacity:
-                summary = _reduce(summary, capacity)
-        summary = _reduce(summary, capacity)
-        yield pd.DataFrame({"word": summary.index.astype(str), "count": summary.to_numpy(dtype="int64")})
-
-    return summarise
-
-
-def frequent_words_approx(mails: DataFrame, k: int = 20, capacity: int = 2000) -> DataFrame:
+def frequent_words_approx(mails: DataFrame, k: int = 20, capacity: int = 10000) -> DataFrame:
     """The k words with the largest estimated occurrences, with the estimates."""
     words = mails.select(F.explode(body_words(F.col("body"))).alias("word"))
-    partial = words.mapInPandas(_summaries(capacity), "word string, count long")
-    merged = partial.groupBy("word").agg(F.sum("count").cast("bigint").alias("est_occurrences"))
-    return merged.orderBy(F.desc("est_occurrences"), F.asc("word")).limit(k)
+    top = words.agg(F.expr(f"approx_top_k(word, {k}, {capacity})").alias("top"))
+    return top.select(F.inline("top").alias("word", "est_occurrences")).orderBy(F.desc("est_occurrences"), "word")

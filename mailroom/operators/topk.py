@@ -102,32 +102,28 @@ def top_statistics(
     dated = mails.where(F.col(group_col).isNotNull())
     keys = [group_col]
     # One aggregation per (group, sender), null and '' included, gives the
-    # group list and both sender rankings in a single pass. It holds one row
-    # per sender of a group, however many mails a sender wrote.
+    # group list and both sender rankings. It holds one row per sender of a
+    # group, however many mails a sender wrote.
     words_per_mail = batch_word_count(F.col("body")) if length is None else length
     per_sender = dated.groupBy(group_col, F.col("from").alias("sender")).agg(
         F.count(F.lit(1)).alias("mail_count"),
         F.coalesce(F.sum(words_per_mail), F.lit(0)).cast("bigint").alias("total_length"),
     )
     real = F.col("sender").isNotNull() & (F.col("sender") != F.lit(""))
-
-    def rank_by(value: str) -> Column:
-        # Non-senders rank after every real sender, so they never displace one.
-        order = [F.when(real, F.lit(0)).otherwise(F.lit(1)), F.col(value).desc(), F.col("sender").asc()]
-        return F.row_number().over(Window.partitionBy(group_col).orderBy(*order))
-
-    ranked = per_sender.select(
-        group_col, "sender", real.alias("real"), rank_by("mail_count").alias("by_mails"), rank_by("total_length").alias("by_words")
+    measures = F.array(
+        F.struct(F.lit("mails").alias("kind"), F.col("mail_count").alias("value")),
+        F.struct(F.lit("words").alias("kind"), F.col("total_length").alias("value")),
     )
+    measured = per_sender.where(real).select(group_col, "sender", F.inline(measures))
+    top = rank_rows(measured, [group_col, "kind"], "value", "sender", k)
 
-    def top_names(rank_col: str) -> Column:
-        entry = F.struct(F.col(rank_col).alias("rank"), F.col("sender").alias("name"))
-        chosen = F.collect_list(F.when(F.col("real") & (F.col(rank_col) <= k), entry))
-        return F.transform(F.array_sort(chosen), lambda e: e["name"])
+    def top_names(kind: str) -> Column:
+        entry = F.struct("rank", F.col("sender").alias("name"))
+        return F.transform(F.array_sort(F.collect_list(F.when(F.col("kind") == kind, entry))), lambda e: e["name"])
 
-    senders = ranked.groupBy(group_col).agg(
-        top_names("by_mails").alias("topFiveSendersByMails"),
-        top_names("by_words").alias("topFiveSendersByWord"),
+    senders = top.groupBy(group_col).agg(
+        top_names("mails").alias("topFiveSendersByMails"),
+        top_names("words").alias("topFiveSendersByWord"),
     )
     words = ranked_names(
         rank_rows(word_counts(dated, keys), keys, "occurrences", "word", k),
@@ -136,10 +132,11 @@ def top_statistics(
         "mostUsedWords",
     )
     empty = F.array().cast("array<string>")
-    return senders.join(words, keys, "left").select(
+    groups = per_sender.select(group_col).distinct()
+    return groups.join(senders, keys, "left").join(words, keys, "left").select(
         F.col(group_col).alias("timestamp"),
-        "topFiveSendersByMails",
-        "topFiveSendersByWord",
+        F.coalesce("topFiveSendersByMails", empty).alias("topFiveSendersByMails"),
+        F.coalesce("topFiveSendersByWord", empty).alias("topFiveSendersByWord"),
         F.coalesce("mostUsedWords", empty).alias("mostUsedWords"),
     )
 

@@ -18,6 +18,7 @@ from mailroom.operators.aggregates import overall_averages, sender_averages
 from mailroom.operators.metrics import DateBound, interval_filter, recipient_count
 from mailroom.operators.normalize import TOP_LEVEL_FILES_SQL, parsed_mail_sql
 from mailroom.schema import MAIL_COLUMNS, OVERALL_REPORT_SCHEMA, SENDER_REPORT_SCHEMA
+from mailroom.session import require_absent, shared_root
 from mailroom.sources.mail_tables import read_mail_tables, write_mail_table
 from mailroom.sources.reports import read_json_report, write_json_array_report, write_json_report
 
@@ -101,9 +102,12 @@ def batch_mail_reports(
 
     ``report_paths`` may name ``ingest_target``; the ingested table counts
     only if it is listed. Per-sender sums are computed once and checkpointed;
-    both reports and the returned flat table derive from them. Returns one
+    both reports and the returned flat table derive from them. Nothing is
+    written if a target exists or no checkpoint folder is set. Returns one
     ``overall`` row and one ``sender`` row per sender.
     """
+    shared_root(spark)
+    require_absent(spark, ingest_target, overall_target, sender_target)
     stamp = stamp or report_stamp()
     write_mail_table(mails_in.select(*MAIL_COLUMNS), ingest_target)
     mails = interval_filter(read_mail_tables(spark, report_paths))

@@ -14,6 +14,8 @@ also write outputs put them in fresh folders under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,6 +132,14 @@ def archive_undated_quarantine(spark: SparkSession, warehouse: str) -> DataFrame
     return ingest.ingest_mail_listing(spark, archive_listing(spark, warehouse), new_work_dir(spark, "ingested"))
 
 
+def archive_strict_ingest(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Ingest the archive strictly; return the Date lines that stopped it, none if the table was stored."""
+    listing = archive_listing(spark, warehouse)
+    with suppress(ingest.UnreadableDates):
+        ingest.strict_ingest_mail_listing(spark, listing, new_work_dir(spark, "strictly-ingested"))
+    return ingest.unreadable_date_lines(listing)
+
+
 def archive_validation(spark: SparkSession, warehouse: str) -> DataFrame:
     """Split the archive into accepted mails and a quarantine; return each file's verdict."""
     return ingest.validate_mail_listing(

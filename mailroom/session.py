@@ -43,3 +43,10 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, not yet existing folder path under the shared checkpoint folder."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def require_absent(spark: SparkSession, *paths: str) -> None:
+    """Raise an error if one of the output paths exists already."""
+    for path in map(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, paths):
+        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            raise FileExistsError(f"{path.toString()} exists already")

@@ -6,8 +6,7 @@ skipped; empty files are read as empty mails.
 
 Two forms of a folder are supported:
 
-* a real folder on any Hadoop file system, read with the ``binaryFile``
-  source (:func:`read_mail_folder`);
+* a real folder on any Hadoop file system (:func:`read_mail_folder`);
 * a file listing table with ``path`` (relative to the folder) and
   ``content`` columns, such as an archive already packed into Parquet
   (:func:`top_level_files`). At large scale this is the preferred form:
@@ -16,7 +15,6 @@ Two forms of a folder are supported:
 
 from __future__ import annotations
 
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,77 +41,28 @@ def skipped_files(files: DataFrame, path_col: str = "path") -> DataFrame:
     return files.where(reason.isNotNull()).select(F.col(path_col).alias("path"), reason.alias("reason"))
 
 
-def _qualified_root(spark: SparkSession, folder: str) -> str:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(path).toString()).rstrip("/")
-
-
-def _normal_uri(uri: Column) -> Column:
-    # Listings spell an empty authority as ``file:///x``, scans as ``file:/x``.
-    return F.regexp_replace(uri, r"^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/")
-
-
-# Columns of Spark's binaryFile source; any other column comes from partition discovery.
-_FILE_COLUMNS = {"path", "modificationTime", "length", "content"}
-
-
-def _has_partition_named_subfolder(spark: SparkSession, folder: str) -> bool:
-    """True when a top-level subfolder of ``folder`` is named like a partition (``key=value``)."""
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(folder.rstrip("/") + "/*=*")
-    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    matches = fs.globStatus(pattern)
-    return matches is not None and any(status.isDirectory() for status in matches)
-
-
-def _top_level_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """A binaryFile scan that reads the top-level files of ``folder``.
-
-    A plain scan never opens files in subfolders. A subfolder named like a
-    partition (``key=value``) turns on partition discovery, which hides the
-    top-level files or fails beside plain subfolders; only then is the
-    folder scanned recursively, and files in subfolders are read and
-    dropped by path. Top-level partition-named subfolders are found with one
-    glob, so the folder is listed once.
-    """
-    recursive = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if _has_partition_named_subfolder(spark, folder):
-        return recursive.load(folder)
-    try:
-        flat = spark.read.format("binaryFile").load(folder)
-    except SparkRuntimeException as error:
-        if error.getCondition() != "CONFLICTING_DIRECTORY_STRUCTURES":
-            raise
-        return recursive.load(folder)
-    if set(flat.columns) == _FILE_COLUMNS:
-        return flat
-    return recursive.load(folder)
+# Files are packed into tasks of about this many bytes.
+_TASK_BYTES = 128 << 20
 
 
 def read_mail_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read the top-level files of ``folder`` whole: one row (path, content) per file.
 
-    ``path`` is relative to the folder. Bytes that are not valid UTF-8 are
-    replaced with U+FFFD. Spark's file sources skip zero-byte files, so
-    those are found in the scan's own listing and added as empty mails.
+    ``path`` is the file's name. Empty files are empty mails. Hidden files
+    and files in subfolders, whatever these are called, are neither read nor
+    opened. Bytes that are not valid UTF-8 become U+FFFD. Names and contents
+    pass from the file system to the tasks without going through Python.
     """
-    root = _qualified_root(spark, folder) + "/"
-    scan = _top_level_scan(spark, folder)
-    relative = F.substring(_normal_uri(F.col("path")), len(root) + 1, 1 << 30)
-    top = scan.select(relative.alias("path"), "content").where(~F.col("path").contains("/"))
-    read = top.select("path", F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
-
-    listed = scan.inputFiles()
-    if not listed:
-        return read
-    listing = spark.createDataFrame([(p,) for p in listed], "uri string")
-    listed_top = listing.select(F.substring(_normal_uri(F.col("uri")), len(root) + 1, 1 << 30).alias("path")).where(
-        ~F.col("path").contains("/")
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    summary = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-summary.getLength() // _TASK_BYTES))
+    files = spark.sparkContext._jsc.wholeTextFiles(folder, tasks)
+    encoders = jvm.org.apache.spark.sql.Encoders
+    pairs = spark._jsparkSession.createDataset(files.rdd(), encoders.tuple(encoders.STRING(), encoders.STRING()))
+    return DataFrame(pairs.toDF(), spark).toDF("path", "content").select(
+        F.substring_index("path", "/", -1).alias("path"), "content"
     )
-    empty = listed_top.join(top.select("path"), "path", "left_anti").select("path", F.lit("").alias("content"))
-    return read.unionByName(empty)
 
 
 # DuckDB statement of the skip rules over the listing table ``mail_files``.

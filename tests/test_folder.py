@@ -2,7 +2,9 @@
 
 import os
 
-from mailroom.plans import ingest
+import pytest
+
+from mailroom.plans import ingest, reports
 from mailroom.sources.mail_folder import read_mail_folder
 
 # Made-up file names and contents for the test.
@@ -103,3 +105,38 @@ def test_empty_folder_gives_an_empty_mail_table(spark, scratch):
     mails = ingest.load_mail_folder(spark, folder)
     assert mails.columns == ["id", "date", "from", "recipients", "subject", "body"]
     assert mails.count() == 0
+
+
+def test_awkward_names_are_read_once_and_hidden_ones_never(spark, scratch):
+    folder = os.path.join(scratch, "my mails")
+    names = ["a b.eml", "100%.eml", "c%20d.eml", "empty one.eml", "_k=v.eml", ".h", "k=1/x.eml", "sub/y.eml"]
+    for name in names:
+        path = os.path.join(folder, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as handle:
+            handle.write("" if name.startswith("empty") else "From: ann\n")
+    rows = sorted(tuple(row) for row in read_mail_folder(spark, folder).collect())
+    some = "From: ann\n"
+    assert rows == [("100%.eml", some), ("a b.eml", some), ("c%20d.eml", some), ("empty one.eml", "")]
+
+
+def test_strict_ingest_stores_all_or_nothing(spark, scratch):
+    # Made-up mails: the second has a readable Date line and one that is not.
+    good, bad = "Date: Mon, 14 May 2001 16:39:00 -0700\nFrom: ann\n", "From: bob\nDate: TBD\n"
+    listing = [("a", good), ("b", good + bad), ("sub/c", bad), ("d", "From: dee\n")]
+    files = spark.createDataFrame(listing, "path string, content string")
+    target = os.path.join(scratch, "strict")
+    with pytest.raises(ingest.UnreadableDates):
+        ingest.strict_ingest_mail_listing(spark, files, target)
+    assert not os.path.exists(target)
+    assert [tuple(row) for row in ingest.unreadable_date_lines(files).collect()] == [("b", 3, "TBD")]
+    assert ingest.strict_ingest_mail_listing(spark, files.where("path <> 'b'"), target).count() == 2
+
+
+def test_batch_job_with_an_existing_report_target_stores_nothing(spark, scratch):
+    mails = ingest.load_mail_listing(spark.createDataFrame([("a", "From: ann\n")], "path string, content string"))
+    taken, table = os.path.join(scratch, "taken"), os.path.join(scratch, "table")
+    os.makedirs(taken)
+    with pytest.raises(FileExistsError):
+        reports.batch_mail_reports(spark, mails, table, [table], os.path.join(scratch, "overall"), taken)
+    assert not os.path.exists(table)

@@ -2,11 +2,9 @@
 
 import os
 
-import pandas as pd
 import pytest
 
 from compare import duckdb_over
-from mailroom.operators.sketches import _reduce
 from mailroom.plans import warehouse
 
 LENGTH_SQL = r"""
@@ -72,7 +70,9 @@ def test_frequent_words_within_bounds(spark, tables):
         ).fetchall()
     )
     total = sum(exact.values())
-    rows = warehouse.twenty_frequent_words_approx(spark, folder).collect()
+    frequent = warehouse.twenty_frequent_words_approx(spark, folder)
+    assert "Python" not in frequent._jdf.queryExecution().executedPlan().toString()
+    rows = frequent.collect()
     words = [r["word"] for r in rows]
     assert len(words) == len(set(words)) == min(20, len(exact))
     for r in rows:
@@ -80,10 +80,3 @@ def test_frequent_words_within_bounds(spark, tables):
     twentieth = sorted(exact.values(), reverse=True)[19]
     must = {w for w, c in exact.items() if c > twentieth + 0.002 * total}
     assert must <= set(words)
-
-
-def test_misra_gries_reduction_keeps_heavy_counts():
-    counts = pd.Series({"a": 50, "b": 30, "c": 5, "d": 4, "e": 1})
-    reduced = _reduce(counts, 2)
-    assert reduced.to_dict() == {"a": 45, "b": 25}
-    assert _reduce(counts, 10).equals(counts)
