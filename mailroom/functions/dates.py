@@ -37,23 +37,39 @@ def _iso_date(text: Column) -> Column:
     return F.when(F.substring(text, 11, 1) == F.lit("T"), parsed)
 
 
-def archive_date(value: Column) -> Column:
-    """Calendar date of one Date value in the archive dialect; null if it does not read."""
-    s = strip_blanks(value)
-    padded = F.left(
-        F.when(F.substring(s, 7, 1) == F.lit(" "), F.concat(F.left(s, F.lit(5)), F.lit("0"), F.substring(s, 6, 1 << 30))).otherwise(s),
-        F.lit(25),
-    )
+def _once(value: Column, use: DateReader) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _archive_date(s: Column) -> Column:
+    one_digit_day = F.concat(F.left(s, F.lit(5)), F.lit("0"), F.substring(s, 6, 1 << 30))
+    padded = F.left(F.when(F.substring(s, 7, 1) == F.lit(" "), one_digit_day).otherwise(s), F.lit(25))
     rfc = F.try_to_date(F.substring(padded, 6, 1 << 30), "dd MMM yyyy HH:mm:ss")
     rfc_checked = F.when(F.date_format(rfc, "EEE, dd MMM yyyy") == F.left(padded, F.lit(16)), rfc)
     return F.coalesce(rfc_checked, _iso_date(padded))
 
 
+def archive_date(value: Column) -> Column:
+    """Calendar date of one Date value in the archive dialect; null if it does not read."""
+    return _once(strip_blanks(value), _archive_date)
+
+
 def stream_date(value: Column) -> Column:
     """Calendar date of one Date value in the stream dialect; null if it does not read."""
-    return _iso_date(F.left(strip_blanks(value), F.lit(19)))
+    return _once(F.left(strip_blanks(value), F.lit(19)), _iso_date)
+
+
+def last_date(values: Column, reader: DateReader) -> Column:
+    """The date of the last value of an array that ``reader`` can read; null if none reads."""
+    return F.try_element_at(F.array_compact(F.transform(values, reader)), F.lit(-1))
 
 
 def last_readable(values: Column, reader: DateReader) -> Column:
-    """The last value of an array that ``reader`` can read; null if none reads."""
-    return F.try_element_at(F.filter(values, lambda v: reader(v).isNotNull()), F.lit(-1))
+    """The last value of an array that ``reader`` can read, else its last value, else null."""
+    return _once(
+        values,
+        lambda v: F.coalesce(
+            F.try_element_at(F.filter(v, lambda x: reader(x).isNotNull()), F.lit(-1)), F.try_element_at(v, F.lit(-1))
+        ),
+    )

@@ -18,10 +18,9 @@ _TWO_31 = 2147483648
 def java_string_hash(value: Column) -> Column:
     """Signed 32-bit Java hash code of a string; null for null."""
     units = F.regexp_extract_all(F.hex(F.encode(value, "UTF-16BE")), F.lit("[0-9A-F]{4}"), 0)
-    unsigned = F.aggregate(
+    return F.aggregate(
         units,
         F.lit(0).cast("bigint"),
         lambda h, u: F.pmod(h * 31 + F.conv(u, 16, 10).cast("bigint"), F.lit(_TWO_32)),
+        lambda h: F.when(h >= F.lit(_TWO_31), h - F.lit(_TWO_32)).otherwise(h).cast("int"),
     )
-    signed = F.when(unsigned >= F.lit(_TWO_31), unsigned - F.lit(_TWO_32)).otherwise(unsigned)
-    return F.when(value.isNotNull(), signed.cast("int"))

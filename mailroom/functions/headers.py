@@ -63,7 +63,7 @@ def last_header_value(content: Column, key: str) -> Column:
 
 def trimmed_text(content: Column) -> Column:
     """Content without its trailing newline characters."""
-    return F.regexp_replace(content, r"\n+\z", "")
+    return F.rtrim(content, F.lit("\n"))
 
 
 def mail_lines(content: Column) -> Column:

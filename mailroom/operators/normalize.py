@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailroom.functions.dates import DateReader, archive_date, last_readable
+from mailroom.functions.dates import DateReader, archive_date, last_date, last_readable
 from mailroom.functions.hashing import java_string_hash
 from mailroom.functions.headers import (
     LINE_HEADER_PATTERN,
@@ -62,13 +62,12 @@ def date_values(content: Column) -> Column:
 
 def mail_date(content: Column, reader: DateReader = archive_date) -> Column:
     """Date of the last Date value that reads with ``reader``; null if none does."""
-    return reader(last_readable(date_values(content), reader))
+    return last_date(date_values(content), reader)
 
 
 def mail_date_value(content: Column, reader: DateReader = archive_date) -> Column:
     """The Date value the date was read from, else the last Date value, else null."""
-    values = date_values(content)
-    return F.coalesce(last_readable(values, reader), F.try_element_at(values, F.lit(-1)))
+    return last_readable(date_values(content), reader)
 
 
 def normalize_mails(

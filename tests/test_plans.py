@@ -46,4 +46,17 @@ def test_aggregations_combine_before_the_shuffle(spark, folder):
 def test_rankings_keep_k_rows_per_task_before_the_shuffle(spark, folder):
     mails = warehouse.stored_mails(spark, folder)
     assert "TakeOrderedAndProject" in plan(most_used_words(mails, 5))
-    assert "WindowGroupLimit" in plan(top_statistics(mails, "date", 5))
+    limits = [line for line in plan(top_statistics(mails, "date", 5)).splitlines() if "WindowGroupLimit" in line]
+    assert any("kind" in line for line in limits) and any("occurrences" in line for line in limits)
+
+
+def test_normalisation_reads_each_header_once(spark, folder):
+    text = normalize_mails(warehouse.archive_listing(spark, folder), archive_date)._jdf.queryExecution().optimizedPlan()
+    for key in ("Message-ID", "Date", "From", "Subject"):
+        assert text.toString().count(f"(?:{key}): ") == 1
+
+
+def test_long_runs_of_newlines_are_trimmed_in_linear_time(spark):
+    content = "From: ann\n" + "\n" * 150_000 + "end" + "\n" * 150_000
+    mails = normalize_mails(spark.createDataFrame([(content,)], "content string"), archive_date)
+    assert mails.first()["body"] == "\n" * 150_000 + "end\n"
