@@ -34,9 +34,27 @@ LANDED = "landed"
 PROCESSING = "processing"
 
 
-def mail_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of (path, landed_at, content), one row per file landing in ``folder``."""
+# Files dated this long before the newest one are still read.
+MAX_FILE_AGE = "3650d"
+
+
+def mail_file_stream(
+    spark: SparkSession,
+    folder: str,
+    max_files_per_trigger: int | None = None,
+    max_file_age: str = MAX_FILE_AGE,
+    **options: str,
+) -> DataFrame:
+    """Stream of (path, landed_at, content), one row per file landing in ``folder``.
+
+    ``max_files_per_trigger`` bounds a micro-batch, so that a backlog is
+    worked off in steps. The stream remembers the names of all files younger
+    than ``max_file_age`` and skips older ones for good. Where so many names
+    become a burden, pass Spark's ``cleanSource`` options to archive or
+    delete files that have been read, or lower the age.
+    """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    reader = reader.option("maxFileAge", max_file_age).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(folder)

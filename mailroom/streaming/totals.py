@@ -23,7 +23,6 @@ bounded however long the stream runs.
 
 from __future__ import annotations
 
-import re
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +68,7 @@ def start_sender_totals(
     checkpoint: str,
     time_source: str = LANDED,
     trigger: dict[str, Any] | None = None,
+    max_files_per_trigger: int | None = None,
     compact_every: int = 50,
 ) -> StreamingQuery:
     """Keep per-sender totals current in ``changes``, updated after every batch.
@@ -81,7 +81,7 @@ def start_sender_totals(
     snapshot are removed, so storage stays bounded on a long stream. A
     replayed batch overwrites its folders with equal rows.
     """
-    totals = sender_totals(normalize_stream(mail_file_stream(spark, watch), time_source))
+    totals = sender_totals(normalize_stream(mail_file_stream(spark, watch, max_files_per_trigger), time_source))
     compacted_root = f"{changes.rstrip('/')}/{_COMPACTED}"
     # Folders this run wrote; only these are ever removed.
     written_changes: list[int] = []
@@ -182,40 +182,29 @@ def date_counters(mails: DataFrame) -> DataFrame:
 _SNAPSHOT_SCHEMA = "date date, kind string, key string, value bigint, rank int"
 
 
-def _snapshot_path(snapshots: str, batch_id: int) -> str:
-    return f"{snapshots.rstrip('/')}/batch_id={batch_id}"
-
-
-def _read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(_SNAPSHOT_SCHEMA).parquet(path)
-    except AnalysisException:
-        return None
+def _finished_batches(spark: SparkSession, root: str) -> list[int]:
+    """Ids of the ``batch_id=<id>`` folders under ``root`` that were written to the end."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/batch_id=*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return [int(status.getPath().getParent().getName().split("=")[1]) for status in found or []]
 
 
 def _latest_batch(spark: SparkSession, root: str, before: int) -> int | None:
-    """The largest ``batch_id=<id>`` folder id below ``before`` under ``root``, from the listing alone."""
-    try:
-        files = spark.read.parquet(root).inputFiles()
-    except AnalysisException:
-        return None
-    ids = {int(m.group(1)) for f in files if (m := re.search(r"/batch_id=(\d+)/", f))}
-    earlier = [i for i in ids if i < before]
-    return max(earlier) if earlier else None
+    """The largest finished batch id below ``before`` under ``root``."""
+    return max((i for i in _finished_batches(spark, root) if i < before), default=None)
 
 
-def _latest_snapshot(spark: SparkSession, snapshots: str, before: int) -> DataFrame | None:
-    """The snapshot of the latest batch before ``before``.
+def _previous_rankings(spark: SparkSession, snapshots: str, batch_id: int) -> DataFrame | None:
+    """The rankings of the batch before ``batch_id``; None for the first batch.
 
-    Batch ids are consecutive, so normally the snapshot of ``before - 1`` is
-    read directly; the folder is listed only when it is missing.
+    Batch ids are consecutive. Without the previous rankings the new ones
+    would miss everything before, so that is an error.
     """
-    if before > 0:
-        direct = _read_parquet(spark, _snapshot_path(snapshots, before - 1))
-        if direct is not None:
-            return direct
-    last = _latest_batch(spark, snapshots, before)
-    return None if last is None else _read_parquet(spark, _snapshot_path(snapshots, last))
+    if batch_id == 0:
+        return None
+    if _latest_batch(spark, snapshots, batch_id) != batch_id - 1:
+        raise RuntimeError(f"rankings of batch {batch_id - 1} are missing under {snapshots}; restart with a new checkpoint")
+    return _read(spark, _batch_folder(snapshots, batch_id - 1), _SNAPSHOT_SCHEMA)
 
 
 def start_top_statistics(
@@ -225,29 +214,29 @@ def start_top_statistics(
     checkpoint: str,
     k: int = 5,
     trigger: dict[str, Any] | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Publish per-date top-k senders (by mails, by words) and words after every batch."""
-    counters = date_counters(normalize_stream(mail_file_stream(spark, watch), LANDED))
+    counters = date_counters(normalize_stream(mail_file_stream(spark, watch, max_files_per_trigger), LANDED))
     keys = ["date", "kind"]
     # Snapshot folders this run wrote; only these are ever removed.
     written: list[int] = []
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         spark_ = changed.sparkSession
-        previous = _latest_snapshot(spark_, snapshots, batch_id)
+        previous = _previous_rankings(spark_, snapshots, batch_id)
         candidates = changed.select("date", "kind", "key", "value")
         if previous is not None:
-            kept = previous.select("date", "kind", "key", "value").join(
-                candidates.select("date", "kind", "key"), ["date", "kind", "key"], "left_anti"
-            )
-            candidates = candidates.unionByName(kept)
+            # Counters only grow, so the larger value of a key is the current one.
+            candidates = candidates.unionByName(previous.select("date", "kind", "key", "value"))
+            candidates = candidates.groupBy("date", "kind", "key").agg(F.max("value").alias("value"))
         top = rank_rows(candidates, keys, "value", "key", k).select("date", "kind", "key", "value", "rank")
         # A replayed batch overwrites its own snapshot with the same rows.
-        top.write.mode("overwrite").parquet(_snapshot_path(snapshots, batch_id))
+        top.write.mode("overwrite").parquet(_batch_folder(snapshots, batch_id))
         written.append(batch_id)
         # Snapshots this run wrote before the previous one are no longer read.
         for old in [b for b in written if b < batch_id - 1]:
-            _remove_folder(spark_, _snapshot_path(snapshots, old))
+            _remove_folder(spark_, _batch_folder(snapshots, old))
             written.remove(old)
 
     writer = counters.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
@@ -256,13 +245,14 @@ def start_top_statistics(
 
 def current_top_statistics(spark: SparkSession, snapshots: str) -> DataFrame:
     """The latest published rankings as one row per mail date with three ranked arrays."""
-    snapshot = _latest_snapshot(spark, snapshots, 1 << 62)
-    if snapshot is None:
+    latest = _latest_batch(spark, snapshots, 1 << 62)
+    if latest is None:
         return spark.createDataFrame(
             [],
             "timestamp date, topFiveSendersByMails array<string>, topFiveSendersByWord array<string>, "
             "mostUsedWords array<string>",
         )
+    snapshot = _read(spark, _batch_folder(snapshots, latest), _SNAPSHOT_SCHEMA)
     names = ranked_names(snapshot, ["date", "kind"], "key", "names")
     pivoted = names.groupBy("date").pivot("kind", [DATE_MAILS, SENDER_MAILS, SENDER_WORDS, WORDS]).agg(F.first("names"))
     empty = F.array().cast("array<string>")

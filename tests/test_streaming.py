@@ -7,11 +7,14 @@ is also a restart. Times are minutes and seconds after 2024-01-01 00:00 UTC.
 
 import datetime as dt
 import os
+import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from mailroom.schema import ACTIVITY_SCHEMA
-from mailroom.streaming import activity
+from mailroom.streaming import activity, totals
 
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -188,3 +191,25 @@ def test_long_streams_keep_only_the_folders_still_read(spark, scratch):
     assert {tuple(r) for r in rows} == {("a", 4, 16, 60), ("b", 3, 12, 50)}
     current = totals.current_top_statistics(spark, top).collect()
     assert [(r["timestamp"], r["topFiveSendersByMails"]) for r in current] == [(dt.date(2024, 1, 1), ["a", "b"])]
+
+
+def test_old_files_are_read_and_lost_rankings_stop_the_stream(spark, scratch):
+    watch, snapshots, checkpoint = (os.path.join(scratch, name) for name in ("watch", "snapshots", "checkpoint"))
+    os.makedirs(watch)
+
+    def land(name, days_ago):
+        with open(os.path.join(watch, name), "w") as handle:
+            handle.write(f"Date: 2024-03-04T09:15:02.117\nFrom: {name}\n\nhi\n")
+        os.utime(os.path.join(watch, name), (time.time() - 86400 * days_ago,) * 2)
+
+    def run(folder):
+        totals.start_top_statistics(spark, watch, folder, checkpoint, trigger={"availableNow": True}).awaitTermination()
+
+    land("new", 0)
+    run(snapshots)
+    land("old", 8)
+    run(snapshots)
+    assert totals.current_top_statistics(spark, snapshots).first()["topFiveSendersByMails"] == ["new", "old"]
+    land("third", 0)
+    with pytest.raises(StreamingQueryException, match="missing"):
+        run(os.path.join(scratch, "elsewhere"))
