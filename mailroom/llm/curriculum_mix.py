@@ -19,7 +19,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: A source's words may be repeated up to this many times.
 MAX_REPEATS = 3
 #: Documents per segment of a source's line, on average.
-SEGMENT_ROWS = 20_000
+SEGMENT_ROWS = 5_000
 
 
 def word_count(text: str) -> Column:
