@@ -92,7 +92,7 @@ def test_mixed_documents_are_whole_and_keep_columns(spark):
     assert mixed.columns == texts.columns
     uses = {row["doc_id"]: row["count"] for row in mixed.groupBy("doc_id").count().collect()}
     assert uses[900] == uses[901] == 1 and all(uses[i] == 3 for i in [*range(20, 60), *range(80, 100)])
-    assert mixed.join(texts, ["doc_id", "text"], "left_anti").count() == 2  # only the null text equals nothing
+    assert mixed.join(texts, ["doc_id", "text"], "left_anti").count() == 1  # only the null text equals nothing
     assert curriculum_mix.mixed_documents(texts.limit(0)).count() == 0
 
 
