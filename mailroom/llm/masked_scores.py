@@ -10,6 +10,7 @@ hidden in turn.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -43,19 +44,18 @@ class WordClasses(dict):
 
     def of_texts(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         """Classes of all words of all texts, a border before, between and after texts, and the words per text."""
-        words = [(text or "").lower().split() for text in texts]
-        counts = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
-        classes = np.zeros(counts.sum() + len(words) + 1, dtype=np.int64)
-        start = 1
-        for some in words:
-            classes[start : start + len(some)] = np.fromiter(map(self.__getitem__, some), dtype=np.int64, count=len(some))
-            start += len(some) + 1
-        return classes, counts
+        parts = [np.zeros(1, dtype=np.uint8)]
+        for text in texts:
+            words = (text or "").lower().split()
+            parts.append(np.fromiter(chain(map(self.__getitem__, words), (0,)), dtype=np.uint8, count=len(words) + 1))
+        counts = np.fromiter((len(part) - 1 for part in parts[1:]), dtype=np.int64, count=len(parts) - 1)
+        return np.concatenate(parts), counts
 
 
 def windows(classes: np.ndarray) -> np.ndarray:
     """For each word, not the borders, the number of its table cell: left neighbour, right neighbour, itself."""
-    cells = (classes[:-2] * CLASSES + classes[2:]) * CLASSES + classes[1:-1]
+    cells = classes[:-2].astype(np.int32)
+    cells = (cells * CLASSES + classes[2:]) * CLASSES + classes[1:-1]
     return cells[classes[1:-1] > 0]
 
 
