@@ -61,3 +61,27 @@ def address_tokens(text: Column) -> Column:
 def address_key(address: Column) -> Column:
     """Comparable form of an address: Unicode normal form C, lower case."""
     return F.lower(nfc(address))
+
+
+# A piece of a sender or recipient entry, and the form of a piece that is an address.
+_PIECE = r'[^\x00-\x20,;<>"()]+'
+_ONE_AT = r"^[^@]+@[^@]+\z"
+
+
+def mail_addresses(text: Column) -> Column:
+    """The distinct addresses of a sender or recipient text, lower case and in Unicode normal form C.
+
+    An address is a piece between blanks, commas, semicolons, quotes and
+    brackets with text on both sides of its only ``@``. Null text has none.
+    """
+    pieces = F.filter(F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0)), lambda piece: piece.rlike(_ONE_AT))
+    # One Unicode pass over all pieces: a line break never merges with its neighbours.
+    normal = F.split(nfc(F.lower(F.array_join(F.coalesce(pieces, F.array()), "\n"))), "\n")
+    return F.array_distinct(F.filter(normal, lambda address: address != F.lit("")))
+
+
+# The same addresses in DuckDB SQL, for tests.
+MAIL_ADDRESSES_SQL = (
+    "list_distinct(list_transform(list_filter(regexp_extract_all({text}, '[^\\x00-\\x20,;<>\"()]+'), "
+    "lambda piece: regexp_matches(piece, '^[^@]+@[^@]+$')), lambda piece: nfc_normalize(lower(piece))))"
+)

@@ -42,9 +42,13 @@ def _once(value: Column, use: DateReader) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _archive_date(s: Column) -> Column:
+def _padded(s: Column) -> Column:
     one_digit_day = F.concat(F.left(s, F.lit(5)), F.lit("0"), F.substring(s, 6, 1 << 30))
-    padded = F.left(F.when(F.substring(s, 7, 1) == F.lit(" "), one_digit_day).otherwise(s), F.lit(25))
+    return F.left(F.when(F.substring(s, 7, 1) == F.lit(" "), one_digit_day).otherwise(s), F.lit(25))
+
+
+def _archive_date(s: Column) -> Column:
+    padded = _padded(s)
     rfc = F.try_to_date(F.substring(padded, 6, 1 << 30), "dd MMM yyyy HH:mm:ss")
     rfc_checked = F.when(F.date_format(rfc, "EEE, dd MMM yyyy") == F.left(padded, F.lit(16)), rfc)
     return F.coalesce(rfc_checked, _iso_date(padded))
@@ -55,6 +59,19 @@ def archive_date(value: Column) -> Column:
     return _once(strip_blanks(value), _archive_date)
 
 
+def _archive_seconds(s: Column) -> Column:
+    padded = _padded(s)
+    iso = F.substring(padded, 11, 1) == F.lit("T")
+    clock = F.when(iso, F.substring(padded, 12, 8)).otherwise(F.substring(padded, 18, 8))
+    hours, minutes, seconds = (F.substring(clock, at, 2).try_cast("long") for at in (1, 4, 7))
+    return F.unix_date(_archive_date(s)).cast("long") * 86400 + hours * 3600 + minutes * 60 + seconds
+
+
+def archive_seconds(value: Column) -> Column:
+    """Date and time of one archive Date value, as seconds since 1970 of the writer's own clock; null if it does not read."""
+    return _once(strip_blanks(value), _archive_seconds)
+
+
 def stream_date(value: Column) -> Column:
     """Calendar date of one Date value in the stream dialect; null if it does not read."""
     return _once(F.left(strip_blanks(value), F.lit(19)), _iso_date)

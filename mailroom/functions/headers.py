@@ -74,6 +74,11 @@ def mail_lines(content: Column) -> Column:
     )
 
 
+def own_header(content: Column) -> Column:
+    """The text before the first line that is empty or only ``\\r``: the mail's own header, without quoted mails."""
+    return F.split(F.concat(F.lit("\n"), content, F.lit("\n")), r"\n\r?\n", 2)[0]
+
+
 def body_text(content: Column, removed_keys: Iterable[str]) -> Column:
     """Every line except header lines keyed by ``removed_keys``, each followed by ``\\n``."""
     trimmed = trimmed_text(content)
@@ -88,3 +93,7 @@ def body_text(content: Column, removed_keys: Iterable[str]) -> Column:
 def is_blank(value: Column) -> Column:
     """True when the value holds only characters U+0000 to U+0020."""
     return ~value.rlike(r"[^\x00-\x20]")
+
+
+# DuckDB statement of :func:`own_header` over a column ``content``.
+OWN_HEADER_SQL = r"regexp_replace(chr(10) || content || chr(10), '(?s)\n\r?\n.*', '')"

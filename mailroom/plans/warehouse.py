@@ -21,7 +21,18 @@ from pyspark.sql import functions as F
 
 from mailroom.functions.dates import archive_date, stream_date
 from mailroom.functions.text import batch_word_count
-from mailroom.operators import aggregates, identities, profiling, sketches, threads, topk
+from mailroom.operators import (
+    aggregates,
+    contacts,
+    identities,
+    merge,
+    own_headers,
+    profiling,
+    search,
+    sketches,
+    threads,
+    topk,
+)
 from mailroom.operators.metrics import interval_filter, mail_metrics, sender_averages_by_sql, with_length
 from mailroom.operators.normalize import (
     header_table,
@@ -44,6 +55,9 @@ STORED_TABLES = ("mail_store", "mail_store_b")
 FIRST_HALF_2001 = ("2001-01-01", "2001-07-01")
 SECOND_QUARTER_2001 = ("2001-04-01", "2001-07-01")
 
+# What the standing search of the archive looks for.
+SEARCH_PHRASES = ("gas price", "contract review", "power deal meeting")
+
 
 def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}.parquet"
@@ -150,6 +164,31 @@ def archive_validation(spark: SparkSession, warehouse: str) -> DataFrame:
     )
 
 
+def archive_ingested_by_day(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Ingest the archive in one run per day, each adding the files that are new; return the stored table."""
+    return ingest.ingest_by_day(spark, archive_listing(spark, warehouse), new_work_dir(spark, "daily-ingest"))
+
+
+def archive_misattributed_mails(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Archive files whose stored sender, subject or date comes from quoted text."""
+    return own_headers.misattributed_mails(top_level_files(archive_listing(spark, warehouse)))
+
+
+def archive_sending_hours(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Archive mails and senders per weekday and hour."""
+    return own_headers.sending_hours(top_level_files(archive_listing(spark, warehouse)))
+
+
+def archive_reply_times(spark: SparkSession, warehouse: str) -> DataFrame:
+    """How long each reply in the archive took, and which mail it answers."""
+    return own_headers.reply_times(top_level_files(archive_listing(spark, warehouse)))
+
+
+def archive_search(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The ten best matching archive mails for each of the standing search phrases."""
+    return search.search_mails(top_level_files(archive_listing(spark, warehouse)), SEARCH_PHRASES, 10)
+
+
 # Stored mail tables -----------------------------------------------------------
 
 
@@ -234,6 +273,21 @@ def stored_mail_repeats(spark: SparkSession, warehouse: str) -> DataFrame:
     return aggregates.repeated_mails(stored_mails(spark, warehouse))
 
 
+def merged_mails(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Merge both stored tables into a new table that holds every mail once; return it read back."""
+    target = new_work_dir(spark, "merged-mails")
+    merge.merge_mails([spark.read.parquet(table_path(warehouse, t)) for t in STORED_TABLES]).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def stored_contact_ranking(spark: SparkSession, warehouse: str) -> DataFrame:
+    return contacts.contact_ranking(stored_mails(spark, warehouse))
+
+
+def stored_sender_keywords(spark: SparkSession, warehouse: str) -> DataFrame:
+    return search.sender_keywords(stored_mails(spark, warehouse), 10)
+
+
 def subject_threads(spark: SparkSession, warehouse: str) -> DataFrame:
     return threads.subject_threads(stored_mails(spark, warehouse))
 

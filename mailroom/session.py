@@ -45,8 +45,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    there = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return there.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(there)
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Raise an error if one of the output paths exists already."""
-    for path in map(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, paths):
-        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-            raise FileExistsError(f"{path.toString()} exists already")
+    for path in paths:
+        if path_exists(spark, path):
+            raise FileExistsError(f"{path} exists already")
