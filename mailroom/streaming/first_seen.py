@@ -26,8 +26,8 @@ from mailroom.streaming.source import mail_file_stream
 
 
 def delivery_number(path: Column) -> Column:
-    """The number at the end of the name of a file's folder."""
-    return F.regexp_extract(path, r"([0-9]+)/[^/]*\z", 1).try_cast("long")
+    """The number at the end of the name of a file's folder; 0 without one."""
+    return F.coalesce(F.regexp_extract(path, r"([0-9]+)/[^/]*\z", 1).try_cast("long"), F.lit(0))
 
 
 def _new_text(_key: Any, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
