@@ -1,7 +1,8 @@
 """Document fingerprints by weighted SimHash, and their search in permuted block tables.
 
-Every word of a text votes with its length on each bit of the fingerprint: for it where the word's hash has that bit,
-else against it. Texts that share most of their longer words so get fingerprints that differ in few bits.
+Every pair of neighbouring words votes with its length on each bit of the fingerprint: for it where the pair's hash has
+that bit, else against it. Texts that share most of their wording so get fingerprints that differ in few bits. Pairs tell
+texts apart that only have common words in common.
 
 Two fingerprints within a radius of r bits agree in all but at most r of any blocks that their bits are cut into. For
 each choice of blocks there is one table, in which those blocks lead the (permuted) bits and rows that share them lie
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from mailroom.llm.shared import corpus_table, materialize
 
-#: A word's vote counts its letters up to this number; so all votes of a text stay below 2**31.
+#: A word pair's vote counts its letters up to this number; so all votes of a text stay below 2**31.
 MOST_VOTES = 16
 #: Fingerprints that are compared at once; more frequent table keys are cut into several runs of this size.
 RUN = 1024
@@ -29,9 +30,9 @@ MAX_RANGES = 1024
 RANGE_ROWS = 5_000
 
 
-def _packed_votes(word: Column) -> list[Column]:
+def _packed_votes(pair: Column) -> list[Column]:
     """Sums of the votes for all 64 bits, two to a long: those for bit i and for bit i + 32."""
-    votes, code = F.least(F.length(word), F.lit(MOST_VOTES)).cast("long"), F.xxhash64(word)
+    votes, code = F.least(F.length(pair), F.lit(MOST_VOTES)).cast("long"), F.xxhash64(pair)
     lanes = F.lit((1 << 32) + 1)
     return [F.sum(F.shiftrightunsigned(code, i).bitwiseAND(lanes) * votes).alias(f"votes{i}") for i in range(32)] + [
         F.sum(votes).alias("all_votes")
@@ -52,11 +53,16 @@ def _majority() -> Column:
 def fingerprints(texts: DataFrame, text: str, keys: list[str]) -> DataFrame:
     """The fingerprint of each text: `keys` and `fingerprint`, a signed 64-bit number.
 
-    `keys` must tell the rows apart. Words lie between white space, letter case is ignored. Null and empty texts, and
-    texts of white space, have fingerprint 0. Votes are summed where the text lies, so a shuffle carries one row a text.
+    `keys` must tell the rows apart. Words lie between white space, letter case is ignored; the last word also votes
+    alone. Null and empty texts, and texts of white space, have fingerprint 0. Votes are summed where the text lies, so a
+    shuffle carries one row a text.
     """
-    word = F.explode(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"))
-    votes = texts.select(*keys, word.alias("word")).groupBy(*keys).agg(*_packed_votes(F.col("word")))
+    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), "")
+    following = F.slice("words", 2, F.greatest(F.size("words"), F.lit(1)))
+    pairs = F.zip_with("words", following, lambda word, after: F.concat_ws(" ", word, after))
+    votes = texts.select(*keys, words.alias("words")).select(*keys, F.explode_outer(pairs).alias("pair"))
+    votes = votes.withColumn("pair", F.coalesce("pair", F.lit("")))
+    votes = votes.groupBy(*keys).agg(*_packed_votes(F.col("pair")))
     return votes.select(*keys, _majority().alias("fingerprint"))
 
 

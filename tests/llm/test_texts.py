@@ -3,9 +3,11 @@
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
+import xxhash
 
 from mailroom.llm import main_text, masked_scores, text_fingerprints, text_quality, token_counts, toxicity
 
@@ -89,6 +91,20 @@ def test_edited_fingerprints_follow_the_documents(spark, count):
     assert len(dict(zip(plain, marks))) == len(set(zip(plain, marks)))
 
 
+def voted(text):
+    """The fingerprint of one text, vote by vote."""
+    words = re.findall(r"[^ \t\n\x0B\f\r]+", (text or "").lower())
+    pairs = [f"{a} {b}" for a, b in zip(words, words[1:])] + words[-1:]
+    votes = [(min(16, len(pair)), xxhash.xxh64_intdigest(pair.encode(), 42)) for pair in pairs]
+    return sum(1 << bit for bit in range(64) if sum(n if code >> bit & 1 else -n for n, code in votes) > 0)
+
+
+def test_pairs_of_words_vote_on_fingerprints(spark):
+    texts = [*ODD_TEXTS, "One", " one two ", "ONE\tTWO", "the cat sat on the mat " * 30]
+    rows = text_fingerprints.fingerprints(documents(spark, texts), "text", ["doc_id"]).orderBy("doc_id").collect()
+    assert [row["fingerprint"] & (1 << 64) - 1 for row in rows] == [voted(text) for text in texts]
+
+
 def labelled(spark, count, bad, good, label):
     random.seed(13)
     words = ["".join(random.choices("abcdefghij", k=6)) for _ in range(300)]
