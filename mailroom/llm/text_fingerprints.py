@@ -30,9 +30,10 @@ MAX_RANGES = 1024
 RANGE_ROWS = 5_000
 
 
-def _packed_votes(pair: Column) -> list[Column]:
+def _packed_votes(word: Column, after: Column) -> list[Column]:
     """Sums of the votes for all 64 bits, two to a long: those for bit i and for bit i + 32."""
-    votes, code = F.least(F.length(pair), F.lit(MOST_VOTES)).cast("long"), F.xxhash64(pair)
+    letters = F.coalesce(F.length(word), F.lit(0)) + F.coalesce(F.length(after), F.lit(0))
+    votes, code = F.least(letters, F.lit(MOST_VOTES)).cast("long"), F.xxhash64(word, after)
     lanes = F.lit((1 << 32) + 1)
     return [F.sum(F.shiftrightunsigned(code, i).bitwiseAND(lanes) * votes).alias(f"votes{i}") for i in range(32)] + [
         F.sum(votes).alias("all_votes")
@@ -59,10 +60,9 @@ def fingerprints(texts: DataFrame, text: str, keys: list[str]) -> DataFrame:
     """
     words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), "")
     following = F.slice("words", 2, F.greatest(F.size("words"), F.lit(1)))
-    pairs = F.zip_with("words", following, lambda word, after: F.concat_ws(" ", word, after))
-    votes = texts.select(*keys, words.alias("words")).select(*keys, F.explode_outer(pairs).alias("pair"))
-    votes = votes.withColumn("pair", F.coalesce("pair", F.lit("")))
-    votes = votes.groupBy(*keys).agg(*_packed_votes(F.col("pair")))
+    pairs = F.inline_outer(F.arrays_zip(F.col("words").alias("word"), following.alias("after")))
+    votes = texts.select(*keys, words.alias("words")).select(*keys, pairs.alias("word", "after"))
+    votes = votes.groupBy(*keys).agg(*_packed_votes(F.col("word"), F.col("after")))
     return votes.select(*keys, _majority().alias("fingerprint"))
 
 

@@ -94,8 +94,9 @@ def test_edited_fingerprints_follow_the_documents(spark, count):
 def voted(text):
     """The fingerprint of one text, vote by vote."""
     words = re.findall(r"[^ \t\n\x0B\f\r]+", (text or "").lower())
-    pairs = [f"{a} {b}" for a, b in zip(words, words[1:])] + words[-1:]
-    votes = [(min(16, len(pair)), xxhash.xxh64_intdigest(pair.encode(), 42)) for pair in pairs]
+    votes = [(min(16, len(word)), xxhash.xxh64_intdigest(word.encode(), 42)) for word in words]
+    for i, after in enumerate(words[1:]):  # the first word's hash seeds that of the second
+        votes[i] = min(16, len(words[i] + after)), xxhash.xxh64_intdigest(after.encode(), votes[i][1])
     return sum(1 << bit for bit in range(64) if sum(n if code >> bit & 1 else -n for n, code in votes) > 0)
 
 
