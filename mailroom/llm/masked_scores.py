@@ -1,14 +1,16 @@
 """Masked pseudo-likelihood of documents under a bidirectional window network.
 
-The network guesses a hidden word from its two neighbours. What it learns from is counted over the whole corpus: how
-often each word stands between each two others. Frequent words are their own class and all others are grouped by their
-ending, so these counts, and all chances that the network can give, fit into one table of bounded size. The network is
-fitted to the table in numpy. A document's score is the sum of the logarithms of the chances of all its words, each
-hidden in turn.
+The chance of a hidden word is that of its class among its neighbours times the word's share of its class. Frequent words
+are their own class and all others are grouped by their ending. Two networks guess the class, one from the two next
+words and one from the two behind them; they are fitted in numpy to counts over the whole corpus. The shares come from
+the counts of all words, however many there are: the best known ones go to every task, the rest stay in a table and are
+joined to the documents that hold them. A document's score is the sum of the logarithms of the chances of all its
+words, each hidden in turn.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 from zlib import crc32
@@ -18,70 +20,97 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailroom.llm.shared import corpus_table
+from mailroom.llm.shared import corpus_table, materialize
 
 #: Word classes: 0 is the border of a text, then come the frequent words, then the groups of endings.
 CLASSES, FREQUENT = 128, 79
 #: Size of the hidden layer, and how often the fit goes through the table.
 HIDDEN, STEPS = 48, 200
-#: Words whose class a task remembers before it starts afresh.
+#: Neighbours on each side.
+REACH = 2
+#: How much the outer neighbours count beside the inner ones, which tell part of the same.
+OUTER = 0.5
+#: Words, most frequent first, whose counts every task holds; those of all others are joined.
+WELL_KNOWN = 50_000
+#: Words that a task remembers or counts before it starts afresh.
 REMEMBERED = 500_000
+#: Words whose chances are worked out at once.
+CHUNK = 1 << 14
 
 
 class WordClasses(dict):
-    """The class of each word."""
+    """The number of each word: its rank among the known words, or for others their number plus the word's class."""
 
-    def __init__(self, frequent: list[str]):
+    def __init__(self, known: list[str]):
         super().__init__()
-        self._frequent = {word: number for number, word in enumerate(frequent, 1)}
+        self._known = {word: number for number, word in enumerate(known)}
+        #: The class of each number.
+        self.classes = np.array([*map(self._class, range(len(known)), known), *range(CLASSES)], dtype=np.uint8)
+
+    def _class(self, rank: int, word: str) -> int:
+        return 1 + rank if rank < FREQUENT else 1 + FREQUENT + crc32(word[-2:].encode()) % (CLASSES - FREQUENT - 1)
 
     def __missing__(self, word: str) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
-        endings = CLASSES - FREQUENT - 1
-        self[word] = found = self._frequent.get(word) or 1 + FREQUENT + crc32(word[-2:].encode()) % endings
-        return found
+        number = self._known.get(word)
+        self[word] = number = len(self._known) + self._class(FREQUENT, word) if number is None else number
+        return number
+
+    def of_texts(self, texts: list[list[str]]) -> np.ndarray:
+        """Numbers of all words of all texts, with borders before, between and after texts."""
+        border = (len(self._known),) * REACH
+        numbers = chain(border, *((*map(self.__getitem__, words), *border) for words in texts))
+        return np.fromiter(numbers, dtype=np.int32, count=REACH + sum(len(words) + REACH for words in texts))
+
+
+def words_of(texts: pd.Series) -> list[list[str]]:
+    return [(text or "").lower().split() for text in texts]
+
 
-    def of_texts(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-        """Classes of all words of all texts, a border before, between and after texts, and the words per text."""
-        parts = [np.zeros(1, dtype=np.uint8)]
-        for text in texts:
-            words = (text or "").lower().split()
-            parts.append(np.fromiter(chain(map(self.__getitem__, words), (0,)), dtype=np.uint8, count=len(words) + 1))
-        counts = np.fromiter((len(part) - 1 for part in parts[1:]), dtype=np.int64, count=len(parts) - 1)
-        return np.concatenate(parts), counts
+def windows(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The classes of all words, not the borders, and per distance the number of the pair of neighbours there."""
+    middle = slice(REACH, len(classes) - REACH)
+    at = np.flatnonzero(classes[middle]) + REACH
+    wide = classes.astype(np.int32)
+    return wide[at], np.stack([wide[at - far] * CLASSES + wide[at + far] for far in range(1, REACH + 1)])
 
 
-def windows(classes: np.ndarray) -> np.ndarray:
-    """For each word, not the borders, the number of its table cell: left neighbour, right neighbour, itself."""
-    cells = classes[:-2].astype(np.int32)
-    cells = (cells * CLASSES + classes[2:]) * CLASSES + classes[1:-1]
-    return cells[classes[1:-1] > 0]
+def word_counts(documents: DataFrame) -> DataFrame:
+    """`word` and `count` of all words of all texts, in lower case."""
 
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for words in words_of(batch["text"]):
+                counts.update(words)
+                if len(counts) >= REMEMBERED:
+                    yield pd.DataFrame(counts.items(), columns=["word", "count"])
+                    counts.clear()
+        yield pd.DataFrame(counts.items(), columns=["word", "count"])
 
-def frequent_words(documents: DataFrame) -> list[str]:
-    """The most frequent words of all texts, in lower case."""
-    words = documents.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).where("word <> ''")
-    most = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(FREQUENT)
-    return [row["word"] for row in most.collect()]
+    counted = documents.select("text").mapInPandas(count, "word string, count long")
+    return materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
 
 
-def window_counts(documents: DataFrame, frequent: list[str]) -> np.ndarray:
-    """How often each word class stands between each two others, over all texts: left, right, middle."""
+def window_counts(documents: DataFrame, known: list[str]) -> np.ndarray:
+    """How often each word class stands between each two others, over all texts: distance, left, right, middle."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        classes, total = WordClasses(frequent), np.zeros(CLASSES**3, dtype=np.int64)
+        numbers, total = WordClasses(known), np.zeros(REACH * CLASSES**3, dtype=np.int64)
         for batch in batches:
-            cells, counts = np.unique(windows(classes.of_texts(batch["text"])[0]), return_counts=True)
-            total[cells] += counts
+            middle, pairs = windows(numbers.classes[numbers.of_texts(words_of(batch["text"]))])
+            for far, pair in enumerate(pairs):
+                cells, counts = np.unique((far * CLASSES**2 + pair) * CLASSES + middle, return_counts=True)
+                total[cells] += counts
         cells = np.nonzero(total)[0]
         yield pd.DataFrame({"cell": cells.astype(np.int32), "count": total[cells]})
 
     rows = documents.select("text").mapInPandas(count, "cell int, count long").groupBy("cell").agg(F.sum("count").alias("count"))
-    found = rows.toPandas()  # one row per table cell at most
-    counts = np.zeros(CLASSES**3)
-    counts[found["cell"]] = found["count"]
-    return counts.reshape(CLASSES, CLASSES, CLASSES)
+    found = rows.toArrow()  # one row per table cell at most
+    counts = np.zeros(REACH * CLASSES**3)
+    counts[found["cell"].to_numpy()] = found["count"].to_numpy()
+    return counts.reshape(REACH, CLASSES, CLASSES, CLASSES)
 
 
 def fit_network(counts: np.ndarray) -> np.ndarray:
@@ -117,32 +146,67 @@ def _log_chances(values: np.ndarray) -> np.ndarray:
     return values - np.log(np.exp(values).sum(axis=1, keepdims=True))
 
 
+def class_chances(tables: list[np.ndarray], middle: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Logarithm of the chance of each word's class, given the pairs of neighbours at all distances."""
+    found = np.empty(len(middle), dtype=np.float32)
+    for start in range(0, len(middle), CHUNK):
+        part = slice(start, start + CHUNK)
+        values = sum(table[pair[part]] for table, pair in zip(tables, pairs))
+        found[part] = values[np.arange(len(values)), middle[part]] - np.log(np.exp(values).sum(axis=1))
+    return found
+
+
 def masked_scores(documents: DataFrame) -> DataFrame:
-    """Add `n_words`, `log_likelihood` (the sum over all words) and `mean_log_likelihood` (null without words).
+    """`n_words`, `log_likelihood` (the sum over all words) and `mean_log_likelihood` (null without words) of all texts.
 
-    The network is fitted to the same documents. Null texts count as empty; repeated rows count as often as they occur.
+    They stand in place of the column `text`. The network is fitted to the same documents. Null texts count as empty;
+    repeated rows count as often as they occur.
     """
-    frequent = frequent_words(documents)
-    chances = documents.sparkSession.sparkContext.broadcast(fit_network(window_counts(documents, frequent)).ravel())
-
-    @F.pandas_udf("n_words long, log_likelihood double")
+    counted = word_counts(documents)
+    top = counted.orderBy(F.desc("count"), "word").limit(WELL_KNOWN).toPandas()
+    known = top["word"].tolist()
+    counts = window_counts(documents, known)
+    of_class = counts[0].sum(axis=(0, 1))
+    inner, *outer = [fit_network(table).reshape(-1, CLASSES) for table in counts]
+    base = np.log((of_class + 1) / (of_class.sum() + CLASSES))
+    tables = [inner, *[(OUTER * (table - base)).astype(np.float32) for table in outer]]
+    # A word's share is its count over that of its class; for words that are not well known, its count is joined below.
+    shares = np.log(np.concatenate([top["count"].to_numpy(dtype=float), np.ones(CLASSES)]))
+    shares -= np.log(np.maximum(1, of_class))[WordClasses(known).classes]
+    fitted = documents.sparkSession.sparkContext.broadcast((known, tables, shares))
+
+    @F.pandas_udf("n_words long, known_part double, others array<string>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        classes = WordClasses(frequent)
+        known, tables, shares = fitted.value
+        numbers = WordClasses(known)
         for texts in batches:
-            found, counts = classes.of_texts(texts)
-            sums = np.concatenate([[0.0], np.cumsum(chances.value[windows(found)], dtype=np.float64)])
-            ends = np.cumsum(counts)
-            yield pd.DataFrame({"n_words": counts, "log_likelihood": sums[ends] - sums[ends - counts]})
-
-    scored = documents.withColumn("scores", score("text"))
-    return scored.select(
-        *documents.columns,
-        "scores.n_words",
-        "scores.log_likelihood",
-        F.try_divide("scores.log_likelihood", "scores.n_words").alias("mean_log_likelihood"),
+            texts = words_of(texts)
+            found = numbers.of_texts(texts)
+            middle, pairs = windows(numbers.classes[found])
+            found = found[found != len(known)]
+            sums = np.concatenate([[0.0], np.cumsum(class_chances(tables, middle, pairs) + shares[found])])
+            lengths = np.array([len(words) for words in texts], dtype=np.int64)
+            ends = np.cumsum(lengths)
+            others: list[list[str]] = [[] for _ in texts]
+            rare = np.flatnonzero(found > len(known))
+            of_text = np.searchsorted(ends, rare, side="right")
+            for text, at in zip(of_text.tolist(), (rare - (ends - lengths)[of_text]).tolist()):
+                others[text].append(texts[text][at])
+            yield pd.DataFrame({"n_words": lengths, "known_part": sums[ends] - sums[ends - lengths], "others": others})
+
+    kept = [name for name in documents.columns if name != "text"]
+    scored = documents.select(F.struct(*kept).alias("kept"), score("text").alias("scores"))
+    scored = materialize(scored.select("kept", "scores.*", F.monotonically_increasing_id().alias("row")))
+    # Words that occur once add the logarithm of 1.
+    repeated = counted.where("count > 1").select("word", F.ln("count").alias("part"))
+    others = scored.select("row", F.explode("others").alias("word")).join(repeated, "word")
+    others = others.groupBy("row").agg(F.sum("part").alias("other_part"))
+    total = F.col("known_part") + F.coalesce("other_part", F.lit(0.0))
+    return scored.join(others, "row", "left").select(
+        "kept.*", "n_words", total.alias("log_likelihood"), F.try_divide(total, "n_words").alias("mean_log_likelihood")
     )
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Masked pseudo-likelihood of all documents."""
-    return masked_scores(corpus_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+    return masked_scores(corpus_table(spark, folder, "documents").select("doc_id", "text"))

@@ -138,6 +138,24 @@ def test_masked_scores_prefer_texts_like_the_corpus(spark):
     assert [(row["n_words"], row["log_likelihood"], row["mean_log_likelihood"]) for row in rows[51:]] == [(0, 0.0, None)] * 2
 
 
+@pytest.mark.parametrize("well_known", [90, 50_000])
+def test_masked_scores_tell_words_of_one_ending_apart(spark, monkeypatch, well_known):
+    monkeypatch.setattr(masked_scores, "WELL_KNOWN", well_known)
+    common = " ".join(f"w{i} w{i}" for i in range(100, 180))
+    texts = [f"{common} walking talking talking"] * 20 + [f"{common} {word}" for word in ("talking", "walking", "qxzving")]
+    rows = masked_scores.masked_scores(documents(spark, texts)).orderBy("doc_id").collect()
+    talking, walking, gibberish = (row["log_likelihood"] for row in rows[-3:])
+    assert talking - walking == pytest.approx(np.log(41 / 21), abs=1e-3)
+    assert walking - gibberish == pytest.approx(np.log(21), abs=1e-3)
+
+
+def test_masked_scores_see_two_neighbours_on_each_side(spark):
+    # The middle word follows from the outer neighbours alone.
+    texts = ["a x one x a", "b x two x b"] * 50 + ["a x two x a"]
+    rows = masked_scores.masked_scores(documents(spark, texts)).orderBy("doc_id").collect()
+    assert rows[0]["log_likelihood"] > rows[100]["log_likelihood"] + 1
+
+
 def test_network_chances_add_up_to_one():
     counts = np.random.default_rng(1).integers(0, 3, (masked_scores.CLASSES,) * 3).astype(float)
     assert np.exp(masked_scores.fit_network(counts)).sum(axis=2) == pytest.approx(1, abs=1e-3)
