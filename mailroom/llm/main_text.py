@@ -43,6 +43,11 @@ MARGINAL_NAMES = frozenset(
 )
 #: Elements that hold the whole article; their own names are about the page's layout.
 WHOLE = frozenset("html body main article".split())
+#: What a name costs whose words all tell of boilerplate; one like `has-sidebar` costs its share of that.
+NAME_COST = 7.0
+#: Shares of the page's text above which an element is taken for layout, whatever its name: where only some words of the
+#: name tell of boilerplate, and where all do.
+LAYOUT, ALL_LAYOUT = 0.5, 0.9
 #: What an opening tag ends if it is still open.
 ENDS = {
     "p": ("p",),
@@ -56,14 +61,24 @@ ENDS = {
 NAME = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
+class Section:
+    """An element whose name tells of boilerplate, within the section `around` it."""
+
+    __slots__ = ("around", "named", "letters", "cost")
+
+    def __init__(self, around: int, named: float):
+        self.around, self.named = around, named
+        self.letters, self.cost = 0, 0.0
+
+
 class Block:
     """Text between block borders, with its parent element and what is known about its surroundings."""
 
-    __slots__ = ("text", "linked", "parent", "marginal", "article", "heading")
+    __slots__ = ("text", "linked", "parent", "marginal", "article", "heading", "section", "cost")
 
-    def __init__(self, text: str, linked: int, parent: int, marginal: bool, article: bool, heading: bool):
-        self.text, self.linked, self.parent = text, linked, parent
-        self.marginal, self.article, self.heading = marginal, article, heading
+    def __init__(self, text: str, linked: int, parent: int, marginal: bool, article: bool, heading: bool, section: int):
+        self.text, self.linked, self.parent, self.section = text, linked, parent, section
+        self.marginal, self.article, self.heading, self.cost = marginal, article, heading, 0.0
 
 
 class PageBlocks(HTMLParser):
@@ -72,7 +87,8 @@ class PageBlocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
+        self._sections = [Section(0, 0.0)]  # the page, then all others after those around them
+        self._open: list[tuple[str, int, bool, bool, bool, int]] = [("", 0, False, False, False, 0)]
         self._count = 0
         self._parts: list[str] = []
         self._linked = 0
@@ -88,13 +104,16 @@ class PageBlocks(HTMLParser):
                 self._close(ENDS[tag], within=("ul", "ol", "dl", "table", "td", "div", "article", "section", "blockquote"))
         if tag == "hr":
             return
-        _, _, unseen, marginal, article = self._open[-1]
+        _, _, unseen, marginal, article, section = self._open[-1]
         self._count += 1
         unseen = unseen or tag in UNSEEN
         article = article or tag in ("article", "main")
         if not marginal and tag not in WHOLE:
             marginal = tag in MARGINAL or (tag == "header" and not article) or _is_marginal(attrs)
-        self._open.append((tag, self._count, unseen, marginal, article))
+        if tag not in WHOLE and (named := _marginal_name(attrs)):
+            self._sections.append(Section(section, named))
+            section = len(self._sections) - 1
+        self._open.append((tag, self._count, unseen, marginal, article, section))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -110,8 +129,23 @@ class PageBlocks(HTMLParser):
     def finish(self) -> list[Block]:
         self.close()
         self._end_block()
+        self._weigh_sections()
         return self.blocks
 
+    def _weigh_sections(self) -> None:
+        """Give each block the cost of the names around it, but for those of elements that hold most of the text."""
+        page, *inner = self._sections
+        for block in self.blocks:
+            if not block.marginal:
+                self._sections[block.section].letters += max(0, len(block.text) - block.linked)
+        for section in reversed(inner):
+            self._sections[section.around].letters += section.letters
+        for section in inner:
+            layout = section.letters > (LAYOUT if section.named < 1 else ALL_LAYOUT) * page.letters
+            section.cost = max(self._sections[section.around].cost, 0.0 if layout else NAME_COST * section.named)
+        for block in self.blocks:
+            block.cost = self._sections[block.section].cost
+
     def _close(self, tags: tuple[str, ...], within: tuple[str, ...]) -> None:
         for at in range(len(self._open) - 1, 0, -1):
             if self._open[at][0] in tags:
@@ -124,11 +158,12 @@ class PageBlocks(HTMLParser):
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 at = next(i for i in range(len(self._open) - 1, -1, -1) if self._open[i][0] not in INLINE)
-                tag, number, _, marginal, article = self._open[at]
+                tag, number, _, marginal, article, section = self._open[at]
                 # A paragraph's neighbours are those of its parent.
                 parent = self._open[at - 1][1] if at else number
                 heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6")
-                self.blocks.append(Block(text, self._linked, parent, marginal or self._open[-1][3], article, heading))
+                marginal = marginal or self._open[-1][3]
+                self.blocks.append(Block(text, self._linked, parent, marginal, article, heading, section))
             self._parts = []
         self._linked = 0
 
@@ -139,8 +174,6 @@ def _is_marginal(attrs: list[tuple[str, str | None]]) -> bool:
             return True
         if not value:
             continue
-        if name in ("class", "id") and not MARGINAL_NAMES.isdisjoint(word.lower() for word in NAME.findall(value)):
-            return True
         if name == "role" and value.strip().lower() in MARGINAL_ROLES:
             return True
         if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
@@ -148,6 +181,12 @@ def _is_marginal(attrs: list[tuple[str, str | None]]) -> bool:
     return False
 
 
+def _marginal_name(attrs: list[tuple[str, str | None]]) -> float:
+    """The largest share of words that tell of boilerplate in any class or id."""
+    names = [NAME.findall(name) for key, value in attrs if key in ("class", "id") for name in (value or "").split()]
+    return max((sum(word.lower() in MARGINAL_NAMES for word in words) / len(words) for words in names if words), default=0.0)
+
+
 def content_evidence(block: Block, has_article: bool) -> float:
     """How much speaks for content (above 0) or boilerplate (below 0)."""
     if block.marginal:
@@ -155,7 +194,7 @@ def content_evidence(block: Block, has_article: bool) -> float:
     letters = len(block.text)
     evidence = 4.0 if block.article else -2.0 if has_article else 0.0
     evidence += 0.5 * block.heading + min(letters, 200) / 100
-    return evidence - 3.0 * min(1.0, block.linked / letters)
+    return evidence - block.cost - 3.0 * min(1.0, block.linked / letters)
 
 
 def minimum_cut(evidence: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
@@ -209,12 +248,13 @@ def main_text(html: str | None) -> str:
     evidence = [content_evidence(block, has_article) for block in blocks]
     if all(value > 0 for value in evidence):
         return "\n".join(block.text for block in blocks)
+    apart = [block.marginal or block.cost >= NAME_COST for block in blocks]
     edges: dict[tuple[int, int], float] = {}
     latest: dict[int, int] = {}
     for at, block in enumerate(blocks):
         if at:
-            edges[at - 1, at] = 0.5 if blocks[at - 1].marginal == block.marginal else 0.1
-        if (sibling := latest.get(block.parent)) is not None and blocks[sibling].marginal == block.marginal:
+            edges[at - 1, at] = 0.5 if apart[at - 1] == apart[at] else 0.1
+        if (sibling := latest.get(block.parent)) is not None and apart[sibling] == apart[at]:
             edges[sibling, at] = edges.get((sibling, at), 0.0) + 0.5
         latest[block.parent] = at
     kept = minimum_cut(evidence, edges)

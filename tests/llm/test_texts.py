@@ -57,6 +57,24 @@ def test_main_text_leaves_boilerplate_out():
     assert [main_text.main_text(html) for html in (None, "", "<p></p>", "a<br>b", "<p>x &am")] == ["", "", "", "a b", "x &am"]
 
 
+STORY = [f"Paragraph {i} of the story, with many words about one thing, told at length so that nobody misses it." for i in range(4)]
+STORY_HTML = "".join(f"<p>{text}</p>" for text in STORY)
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    ['div class="content has-sidebar"', 'div class="no-sidebar"', 'div class="post comments-open"', 'section id="related-work"'],
+)
+@pytest.mark.parametrize("element", ["div", "article"])
+def test_main_text_stays_in_wrappers_named_for_the_layout(wrapper, element):
+    end = f"</{wrapper.split()[0]}>"
+    rest = '<div class="comments"><p>I liked this very much and wanted to say so at length.</p></div><footer>End</footer>'
+    page = f"<body><nav>Home</nav><{wrapper}><{element}>{STORY_HTML}</{element}>{end}{rest}"
+    assert main_text.main_text(page).split("\n") == STORY
+    page = f"<body><article>{STORY_HTML}<{wrapper}><p>{STORY[0]}</p>{end}<div class=ad>Buy now</div></article>{rest}"
+    assert main_text.main_text(page).split("\n") == [*STORY, STORY[0]]
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     random.seed(5)
     for _ in range(60):
