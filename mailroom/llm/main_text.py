@@ -42,12 +42,16 @@ MARGINAL_NAMES = frozenset(
     "teaser toolbar widget widgets".split()
 )
 #: Elements that hold the whole article; their own names are about the page's layout.
-WHOLE = frozenset("html body main article".split())
+WHOLE = frozenset("html body main".split())
 #: What a name costs whose words all tell of boilerplate; one like `has-sidebar` costs its share of that.
 NAME_COST = 7.0
 #: Shares of the page's text above which an element is taken for layout, whatever its name: where only some words of the
 #: name tell of boilerplate, and where all do.
 LAYOUT, ALL_LAYOUT = 0.5, 0.9
+#: Share of the page's text from which an article element is taken for the page's article, not for a teaser or comment.
+ARTICLE = 0.3
+#: What speaks for headings, most of all for the page's own.
+HEADINGS = {"h1": 1.5, "h2": 0.5, "h3": 0.5, "h4": 0.5, "h5": 0.5, "h6": 0.5}
 #: What an opening tag ends if it is still open.
 ENDS = {
     "p": ("p",),
@@ -62,12 +66,12 @@ NAME = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
 class Section:
-    """An element whose name tells of boilerplate, within the section `around` it."""
+    """An article element, or one whose name tells of boilerplate, within the section `around` it."""
 
-    __slots__ = ("around", "named", "letters", "cost")
+    __slots__ = ("around", "named", "article", "letters", "cost")
 
-    def __init__(self, around: int, named: float):
-        self.around, self.named = around, named
+    def __init__(self, around: int, named: float, article: bool):
+        self.around, self.named, self.article = around, named, article
         self.letters, self.cost = 0, 0.0
 
 
@@ -76,9 +80,9 @@ class Block:
 
     __slots__ = ("text", "linked", "parent", "marginal", "article", "heading", "section", "cost")
 
-    def __init__(self, text: str, linked: int, parent: int, marginal: bool, article: bool, heading: bool, section: int):
+    def __init__(self, text: str, linked: int, parent: int, marginal: bool, heading: float, section: int):
         self.text, self.linked, self.parent, self.section = text, linked, parent, section
-        self.marginal, self.article, self.heading, self.cost = marginal, article, heading, 0.0
+        self.marginal, self.article, self.heading, self.cost = marginal, False, heading, 0.0
 
 
 class PageBlocks(HTMLParser):
@@ -87,7 +91,7 @@ class PageBlocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._sections = [Section(0, 0.0)]  # the page, then all others after those around them
+        self._sections = [Section(0, 0.0, False)]  # the page, then all others after those around them
         self._open: list[tuple[str, int, bool, bool, bool, int]] = [("", 0, False, False, False, 0)]
         self._count = 0
         self._parts: list[str] = []
@@ -110,8 +114,9 @@ class PageBlocks(HTMLParser):
         article = article or tag in ("article", "main")
         if not marginal and tag not in WHOLE:
             marginal = tag in MARGINAL or (tag == "header" and not article) or _is_marginal(attrs)
-        if tag not in WHOLE and (named := _marginal_name(attrs)):
-            self._sections.append(Section(section, named))
+        named = 0.0 if tag in WHOLE else _marginal_name(attrs)
+        if named or tag in ("article", "main"):
+            self._sections.append(Section(section, named, tag in ("article", "main")))
             section = len(self._sections) - 1
         self._open.append((tag, self._count, unseen, marginal, article, section))
 
@@ -133,7 +138,10 @@ class PageBlocks(HTMLParser):
         return self.blocks
 
     def _weigh_sections(self) -> None:
-        """Give each block the cost of the names around it, but for those of elements that hold most of the text."""
+        """Give each block the cost of the names around it, and find those in the page's article.
+
+        Names of elements that hold most of the text cost nothing.
+        """
         page, *inner = self._sections
         for block in self.blocks:
             if not block.marginal:
@@ -142,9 +150,12 @@ class PageBlocks(HTMLParser):
             self._sections[section.around].letters += section.letters
         for section in inner:
             layout = section.letters > (LAYOUT if section.named < 1 else ALL_LAYOUT) * page.letters
-            section.cost = max(self._sections[section.around].cost, 0.0 if layout else NAME_COST * section.named)
+            around = self._sections[section.around]
+            section.cost = max(around.cost, 0.0 if layout else NAME_COST * section.named)
+            whole = section.cost < NAME_COST and section.letters >= ARTICLE * page.letters
+            section.article = around.article or (section.article and whole)
         for block in self.blocks:
-            block.cost = self._sections[block.section].cost
+            block.cost, block.article = self._sections[block.section].cost, self._sections[block.section].article
 
     def _close(self, tags: tuple[str, ...], within: tuple[str, ...]) -> None:
         for at in range(len(self._open) - 1, 0, -1):
@@ -158,12 +169,12 @@ class PageBlocks(HTMLParser):
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 at = next(i for i in range(len(self._open) - 1, -1, -1) if self._open[i][0] not in INLINE)
-                tag, number, _, marginal, article, section = self._open[at]
+                tag, number, _, marginal, _, section = self._open[at]
                 # A paragraph's neighbours are those of its parent.
                 parent = self._open[at - 1][1] if at else number
-                heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6")
+                heading = HEADINGS.get(tag, 0.0)
                 marginal = marginal or self._open[-1][3]
-                self.blocks.append(Block(text, self._linked, parent, marginal, article, heading, section))
+                self.blocks.append(Block(text, self._linked, parent, marginal, heading, section))
             self._parts = []
         self._linked = 0
 
@@ -192,8 +203,8 @@ def content_evidence(block: Block, has_article: bool) -> float:
     if block.marginal:
         return -8.0
     letters = len(block.text)
-    evidence = 4.0 if block.article else -2.0 if has_article else 0.0
-    evidence += 0.5 * block.heading + min(letters, 200) / 100
+    evidence = 4.0 if block.article else -1.0 if has_article else 0.0
+    evidence += block.heading + min(letters, 200) / 100
     return evidence - block.cost - 3.0 * min(1.0, block.linked / letters)
 
 
@@ -244,7 +255,7 @@ def main_text(html: str | None) -> str:
     blocks = parser.finish()
     if not blocks:
         return ""
-    has_article = any(block.article for block in blocks)
+    has_article = any(block.article and not block.marginal for block in blocks)
     evidence = [content_evidence(block, has_article) for block in blocks]
     if all(value > 0 for value in evidence):
         return "\n".join(block.text for block in blocks)

@@ -75,6 +75,31 @@ def test_main_text_stays_in_wrappers_named_for_the_layout(wrapper, element):
     assert main_text.main_text(page).split("\n") == [*STORY, STORY[0]]
 
 
+# Made-up comments and teasers in article elements of their own.
+COMMENT = "<p>I liked this story very much and wanted to say so at length, as others did before me.</p>"
+TEASER = '<article><a href="/x">Another story</a></article>'
+
+
+@pytest.mark.parametrize(
+    "others",
+    [
+        f"<div id=comments><article>{COMMENT}</article><article>{COMMENT}</article></div>",
+        f'<article class="comment">{COMMENT}</article>' * 2,
+        f"<aside>{TEASER * 3}</aside>",
+        TEASER * 3,
+    ],
+)
+def test_main_text_is_found_beside_articles_of_others(others):
+    page = f"<body><nav>Home</nav><div>{STORY_HTML}</div>{others}<footer>End</footer>"
+    assert main_text.main_text(page).split("\n") == STORY
+
+
+def test_main_text_has_the_headline_and_lead_before_the_article():
+    lead = "What the story is about, in short."
+    page = f"<body><nav>Home</nav><h1>Title</h1><p>{lead}</p><article>{STORY_HTML}</article><footer>End</footer>"
+    assert main_text.main_text(page).split("\n") == ["Title", lead, *STORY]
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     random.seed(5)
     for _ in range(60):
