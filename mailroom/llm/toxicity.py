@@ -29,8 +29,10 @@ INSULTS = (
 ).split()
 #: Lengths of the word beginnings that pattern voters look for.
 BEGINNINGS = (4, 5, 6, 7)
-#: Labelled documents that voters and classifier are fitted to, and terms that are tried as voters, at most.
+#: Labelled documents that voters and classifier are fitted to, and terms that are tried as voters at a time, at most.
 MAX_LABELLED, MAX_TRIED = 10_000, 4_000
+#: Toxic documents that a new voter must find, less half of the clean ones that it finds.
+LEAST_GAIN = 3
 #: Score from which a document counts as toxic.
 TOXIC = 0.7
 #: How far the given labels are trusted.
@@ -69,10 +71,11 @@ def features(votes: list[tuple[list[int], float]], terms: int) -> np.ndarray:
     return rows
 
 
-def candidate_terms(sample: DataFrame) -> list[str]:
+def candidate_terms(sample: DataFrame, base: float) -> list[str]:
     """Words and word beginnings (ending in `*`) that toxic documents have more often than chance allows.
 
-    A term's evidence is the likelihood ratio of its documents against chance.
+    A term's evidence is the likelihood ratio of its documents against chance, where a share of `base` is toxic. Only
+    terms that `choose_terms` could take are returned, those with most evidence if there are too many.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+"), F.lit(0)))
 
@@ -83,11 +86,11 @@ def candidate_terms(sample: DataFrame) -> list[str]:
     terms = F.explode(F.array_distinct(F.concat(words, *map(beginnings, BEGINNINGS))))
     counts = sample.select("label", terms.alias("term")).groupBy("term")
     counts = counts.agg(F.count("*").alias("all"), F.sum("label").alias("toxic"))
-    base = min(0.999, max(0.001, sample.agg(F.avg("label")).first()[0] or 0.0))
     share = F.col("toxic") / F.col("all")
     rest = F.when(share < 1, F.col("all") * (1 - share) * F.log((1 - share) / (1 - base)))
     evidence = F.col("toxic") * F.log(share / base) + F.coalesce(rest, F.lit(0.0))
-    likely = counts.where((F.col("toxic") >= 3) & (share > max(0.5, base))).select("term", evidence.alias("evidence"))
+    gain = F.col("toxic") - (F.col("all") - F.col("toxic")) / 2
+    likely = counts.where((gain >= LEAST_GAIN) & (share > max(0.5, base))).select("term", evidence.alias("evidence"))
     likely = likely.where(F.col("evidence") > 5).orderBy(F.desc("evidence"), "term").limit(MAX_TRIED)
     return [row["term"] for row in likely.collect()]
 
@@ -101,7 +104,7 @@ def choose_terms(terms: list[str], fired: np.ndarray, labels: np.ndarray) -> lis
     while len(toxic) and len(terms):
         gain = toxic.sum(axis=0) - clean / 2
         best = int(gain.argmax())
-        if gain[best] < 3:
+        if gain[best] < LEAST_GAIN:
             break
         chosen.append(terms[best])
         toxic = toxic[toxic[:, best] == 0]
@@ -145,16 +148,44 @@ def cast_votes(sample: DataFrame, terms: list[str]) -> tuple[np.ndarray, np.ndar
     return features(list(zip(rows["fired"], rows["share"])), len(terms)), rows["label"].to_numpy()
 
 
+def telling_terms(sample: DataFrame) -> list[str]:
+    """Terms that cover the toxic documents of the sample.
+
+    If there are more candidates than can be tried at a time, as when many copies of one long document fill the list,
+    the toxic documents that are still uncovered name the next ones, until all candidates were tried.
+    """
+    base = min(0.999, max(0.001, sample.agg(F.avg("label")).first()[0] or 0.0))
+    chosen: list[str] = []
+    left = sample
+    while True:
+        tried = candidate_terms(left, base)
+        rows, given = cast_votes(left, tried)
+        found = choose_terms(tried, rows[:, :-2], given)
+        chosen += found
+        if len(tried) < MAX_TRIED or not found:
+            return chosen
+        left = sample.where((F.col("label") == 0) | ~_any_fires(chosen)("text"))
+
+
+def _any_fires(terms: list[str]) -> Callable[[str], Column]:
+    terms = list(terms)
+
+    @F.pandas_udf("boolean")
+    def fires(texts: pd.Series) -> pd.Series:
+        voters = Voters(terms)
+        return pd.Series([bool(voters.of_text(text)[0]) for text in texts], dtype=bool)
+
+    return fires
+
+
 def fit(documents: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray, float]:
     """Terms, their weights and the intercept of the classifier. Without labels, every score is near 0."""
     sample = materialize(labelled_sample(documents, labels, "toxic", MAX_LABELLED))
-    tried = candidate_terms(sample)
-    rows, given = cast_votes(sample, tried)
-    if not len(given):
-        return [], np.zeros(2), -10.0
-    terms = choose_terms(tried, rows[:, :-2], given)
+    terms = telling_terms(sample)
     terms += [word for word in INSULTS if not any(word.startswith(term.rstrip("*")) for term in terms)]
     rows, given = cast_votes(sample, terms)
+    if not len(given):
+        return [], np.zeros(2), -10.0
     return terms, *fit_logistic(rows, posterior_labels(rows[:, :-2], given), ridge=0.01)
 
 

@@ -166,6 +166,18 @@ def test_toxicity_is_learned_from_labels(spark):
     assert toxicity.without_toxic(texts, labels.limit(0)).count() == 402
 
 
+def test_copies_of_a_toxic_text_do_not_hide_others(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_TRIED", 50)
+    copied = " ".join(f"{a}{b}qqq" for a in "abcdefghij" for b in "klmnopqrst")  # has more words than are tried at a time
+    clean = [f"plain words about thing {i}" for i in range(200)]
+    # Made-up insults.
+    texts = [copied] * 60 + ["plain words zorkan"] * 30 + ["words about vexlin"] * 20 + clean
+    labels = spark.createDataFrame([(i, int(i < 110)) for i in range(310)], "doc_id long, toxic int")
+    texts = documents(spark, texts)
+    rows = texts.select("doc_id", toxicity.toxicity_scorer(texts, labels)("text").alias("chance")).collect()
+    assert {row["doc_id"] for row in rows if row["chance"] >= 0.7} == set(range(110))
+
+
 def test_quality_is_learned_from_labels_and_keeps_columns(spark):
     texts, labels = labelled(spark, 400, ["###", "|||", "$$$"] * 10, [], "quality")
     kept = text_quality.good_documents(texts, labels, host="score", path="doc_id")
