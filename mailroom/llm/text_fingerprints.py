@@ -85,35 +85,58 @@ def block_masks(count: int, radius: int) -> list[int]:
     return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
 
 
-def count_near(values: DataFrame, radius: int) -> DataFrame:
-    """How many other fingerprints lie within `radius` bits of each: `fingerprint` and `near`.
+def _lookups(values: DataFrame, radius: int) -> DataFrame:
+    """All fingerprints within `radius` bits of each: rows of `fingerprint` and `found`, an array of rows of `values`.
 
-    `values` has the one column `fingerprint`, each value once. A pair is counted in the first table that shows it.
-    Rows are one per fingerprint, table and run of candidates, never one per pair.
+    `values` has each fingerprint once. A pair is found in the first table that shows it, from both sides. Rows are one
+    per fingerprint, table and run of candidates, never one per pair.
     """
     masks = block_masks(values.count(), radius)
     keyed = values.select(
-        "fingerprint",
+        F.struct(*values.columns).alias("value"),
         F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in masks])).alias("table", "key"),
     )
     sizes = keyed.groupBy("table", "key").agg(F.count("*").alias("size")).where("size > 1")
     shared = keyed.join(sizes, ["table", "key"]).withColumn("runs", F.ceil(F.col("size") / RUN))
-    run = F.pmod(F.xxhash64("fingerprint"), "runs")
-    runs = shared.groupBy("table", "key", run.alias("run")).agg(F.collect_list("fingerprint").alias("candidates"))
-    lookups = shared.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.col("runs") - 1)))
+    run = F.pmod(F.xxhash64("value.fingerprint"), "runs")
+    runs = shared.groupBy("table", "key", run.alias("run")).agg(F.collect_list("value").alias("candidates"))
+    lookups = shared.select("table", "key", F.col("value.fingerprint").alias("fingerprint"), "runs")
+    lookups = lookups.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.col("runs") - 1)))
 
     def found_in(table: int) -> Column:
         def first_seen(other: Column) -> Column:
-            differing = other.bitwiseXOR(F.col("fingerprint"))
+            differing = other["fingerprint"].bitwiseXOR(F.col("fingerprint"))
             unseen = [differing.bitwiseAND(F.lit(mask)) != 0 for mask in masks[:table]]
             return reduce(Column.__and__, unseen, (F.bit_count(differing) <= radius) & (differing != 0))
 
-        return F.size(F.filter("candidates", first_seen))
+        return F.filter("candidates", first_seen)
 
-    found = reduce(
-        lambda rest, table: F.when(F.col("table") == table, found_in(table)).otherwise(rest), range(len(masks)), F.lit(0)
-    )
-    return lookups.join(runs, ["table", "key", "run"]).groupBy("fingerprint").agg(F.sum(found).alias("near"))
+    first = F.when(F.col("table") == 0, found_in(0))
+    found = reduce(lambda rest, table: rest.when(F.col("table") == table, found_in(table)), range(1, len(masks)), first)
+    return lookups.join(runs, ["table", "key", "run"]).select("fingerprint", found.alias("found"))
+
+
+def count_near(marks: DataFrame, radius: int) -> DataFrame:
+    """How many other texts have a fingerprint within `radius` bits, equal ones too: `fingerprint` and `near`.
+
+    `marks` has a column `fingerprint` and a row for each text; the result has each fingerprint once.
+    """
+    values = materialize(marks.groupBy("fingerprint").agg(F.count("*").alias("texts")))
+    texts = F.aggregate("found", F.lit(0).cast("long"), lambda total, other: total + other["texts"])
+    own = values.select("fingerprint", (F.col("texts") - 1).alias("near"))
+    near = own.unionByName(_lookups(values, radius).select("fingerprint", texts.alias("near")))
+    return near.groupBy("fingerprint").agg(F.sum("near").alias("near"))
+
+
+def near_pairs(marks: DataFrame, radius: int) -> DataFrame:
+    """Which fingerprints lie within `radius` bits of each other: `a` and `b`, each pair of different ones once, a < b.
+
+    `marks` has a column `fingerprint`, by which its rows join the pairs; rows with equal fingerprints are near as well.
+    There are as many rows as pairs, so a large group of near fingerprints gives many.
+    """
+    found = _lookups(marks.select("fingerprint").distinct(), radius)
+    pairs = found.select(F.col("fingerprint").alias("a"), F.explode("found.fingerprint").alias("b"))
+    return pairs.where("a < b")
 
 
 def with_successor(documents: DataFrame) -> DataFrame:
@@ -154,8 +177,8 @@ def edited_fingerprints(documents: DataFrame, radius: int) -> DataFrame:
 
     In the copy, the last half of the characters is replaced by as many of the next document's first, or all if it has
     fewer. Returns `doc_id`, `n_chars`, the copy's SHA-256, both fingerprints, the likeness of the document's fingerprint
-    to the copy's and to the next document's, and `near_texts`, the number of other fingerprints in the table within
-    `radius` bits. Null texts count as empty; an empty table gives no rows; repeated rows are kept.
+    to the copy's and to the next document's, and `near_texts`, the number of other documents whose fingerprints lie
+    within `radius` bits, equal ones too. Null texts count as empty; an empty table gives no rows; repeated rows are kept.
     """
     length = F.length("text")
     half = F.floor(length / 2).cast("int")
@@ -178,15 +201,15 @@ def edited_fingerprints(documents: DataFrame, radius: int) -> DataFrame:
         F.lead("fingerprint", 2).over(of_row).alias("next_fingerprint"),
     )
     beside = materialize(beside.where("not guest and not is_edited"))
-    near = count_near(beside.select("fingerprint").distinct(), radius)
-    return beside.join(near, "fingerprint", "left").select(
+    near = count_near(beside, radius)
+    return beside.join(near, "fingerprint").select(
         "doc_id",
         F.col("n_chars").cast("long").alias("n_chars"),
         F.col("sha256").alias("edited_sha256"),
         *[F.lower(F.lpad(F.hex(name), 16, "0")).alias(name) for name in ("fingerprint", "edited_fingerprint")],
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
-        F.coalesce("near", F.lit(0)).alias("near_texts"),
+        F.col("near").alias("near_texts"),
     )
 
 

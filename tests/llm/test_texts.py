@@ -127,13 +127,23 @@ def test_edited_fingerprints_follow_the_documents(spark, count):
     ]
     assert [row["edited_sha256"] for row in rows] == [hashlib.sha256(text.encode()).hexdigest() for text in edited]
     marks = [int(row["fingerprint"], 16) for row in rows]
-    near = [sum(0 < (a ^ b).bit_count() <= 3 for b in set(marks)) for a in marks]
+    near = [sum((a ^ b).bit_count() <= 3 for b in marks) - 1 for a in marks]
     assert [row["near_texts"] for row in rows] == near
     after = marks[1:] + marks[:1]
     assert [row["near_next"] for row in rows] == [1 - (a ^ b).bit_count() / 64 for a, b in zip(marks, after)]
     assert len(dict(zip(plain, marks))) == len(set(zip(plain, marks)))
 
 
+def test_near_pairs_are_all_fingerprints_within_the_radius(spark):
+    random.seed(9)
+    base = [random.getrandbits(63) for _ in range(20)]
+    marks = [mark ^ sum(1 << bit for bit in random.sample(range(63), i % 5)) for mark in base for i in range(10)]
+    rows = spark.createDataFrame([(mark,) for mark in marks + marks[:30]], "fingerprint long")
+    found = [(row["a"], row["b"]) for row in text_fingerprints.near_pairs(rows, radius=3).collect()]
+    values = sorted(set(marks))
+    assert sorted(found) == [(a, b) for a in values for b in values if a < b and (a ^ b).bit_count() <= 3]
+
+
 def voted(text):
     """The fingerprint of one text, vote by vote."""
     words = re.findall(r"[^ \t\n\x0B\f\r]+", (text or "").lower())
