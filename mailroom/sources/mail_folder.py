@@ -15,6 +15,7 @@ Two forms of a folder are supported:
 
 from __future__ import annotations
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,28 +42,56 @@ def skipped_files(files: DataFrame, path_col: str = "path") -> DataFrame:
     return files.where(reason.isNotNull()).select(F.col(path_col).alias("path"), reason.alias("reason"))
 
 
-# Files are packed into tasks of about this many bytes.
-_TASK_BYTES = 128 << 20
+# The columns of a file scan; any other comes from subfolders that are named like partitions.
+_FILE_COLUMNS = {"path", "modificationTime", "length", "content"}
+
+
+def _visible_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A scan of the files of ``folder`` whose names do not hide them, and of subfolders only where it must.
+
+    Spark takes a subfolder named ``key=value`` for a partition, which hides
+    the files beside it. Only such a folder is listed with all subfolders.
+    """
+
+    def scan(**options: str) -> DataFrame:
+        return spark.read.format("binaryFile").options(pathGlobFilter="[!_.]*", **options).load(folder)
+
+    try:
+        flat = scan()
+        if set(flat.columns) == _FILE_COLUMNS:
+            return flat
+    except SparkRuntimeException as error:
+        if error.getCondition() != "CONFLICTING_DIRECTORY_STRUCTURES":
+            raise
+    return scan(recursiveFileLookup="true")
+
+
+def _depth(uri: Column) -> Column:
+    return F.size(F.array_remove(F.split(uri, "/"), ""))
 
 
 def read_mail_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read the top-level files of ``folder`` whole: one row (path, content) per file.
 
-    ``path`` is the file's name. Empty files are empty mails. Hidden files
-    and files in subfolders, whatever these are called, are neither read nor
-    opened. Bytes that are not valid UTF-8 become U+FFFD. Names and contents
-    pass from the file system to the tasks without going through Python.
+    ``path`` is the file's name. Hidden files and files in subfolders,
+    whatever these are called, are not opened. Bytes that are not valid
+    UTF-8 become U+FFFD. Spark's file sources skip files of zero bytes, so
+    names that the scan lists but does not read are added as empty mails.
     """
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    summary = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path)
-    tasks = max(spark.sparkContext.defaultParallelism, -(-summary.getLength() // _TASK_BYTES))
-    files = spark.sparkContext._jsc.wholeTextFiles(folder, tasks)
-    encoders = jvm.org.apache.spark.sql.Encoders
-    pairs = spark._jsparkSession.createDataset(files.rdd(), encoders.tuple(encoders.STRING(), encoders.STRING()))
-    return DataFrame(pairs.toDF(), spark).toDF("path", "content").select(
-        F.substring_index("path", "/", -1).alias("path"), "content"
-    )
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
+    top_level = _depth(F.col("uri")) == _depth(F.lit(root)) + 1
+    name = F.substring_index("path", "/", -1).alias("path")
+
+    scan = _visible_files(spark, folder)
+    files = scan.select("*", F.col("_metadata.file_path").alias("uri")).where(top_level)
+    read = files.select(name, F.make_valid_utf8(F.col("content").cast("string")).alias("content"))
+
+    # A listing is percent-encoded, but for the plus sign.
+    listed = spark.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string").where(top_level)
+    listed = listed.withColumn("path", F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))))
+    empty = listed.select(name).join(files.select(name), "path", "left_anti")
+    return read.unionByName(empty.withColumn("content", F.lit("")))
 
 
 # DuckDB statement of the skip rules over the listing table ``mail_files``.
