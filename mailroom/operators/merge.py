@@ -12,7 +12,7 @@ from mailroom.schema import MAIL_COLUMNS
 from mailroom.sources.mail_tables import as_mail_table
 
 # Line ends and blanks after a body differ between producers and do not count.
-_BODY_END = r"[ \t\r\n]+\z"
+_BODY_END = " \t\r\n"
 
 
 def merge_mails(tables: Sequence[DataFrame]) -> DataFrame:
@@ -27,7 +27,7 @@ def merge_mails(tables: Sequence[DataFrame]) -> DataFrame:
     numbered = [as_mail_table(table).withColumn("table", F.lit(number)) for number, table in enumerate(tables)]
     rows = reduce(DataFrame.unionByName, numbered)
     identified = (F.col("id") != -1) & F.col("body").isNotNull()
-    text = F.when(identified, F.regexp_replace("body", _BODY_END, "")).otherwise(F.to_json(F.struct(*MAIL_COLUMNS)))
+    text = F.when(identified, F.rtrim(F.col("body"), F.lit(_BODY_END))).otherwise(F.to_json(F.struct(*MAIL_COLUMNS)))
     nulls = sum(F.col(name).isNull().cast("int") for name in MAIL_COLUMNS)
     # Compared from left to right, nulls first.
     order = F.struct(nulls.alias("nulls"), "table", "date", "from", "subject", "body", "recipients", "id")

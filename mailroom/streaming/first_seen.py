@@ -106,15 +106,16 @@ def start_new_senders(
     output: str,
     checkpoint: str,
     trigger: dict[str, Any] | None = None,
-    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append an alert for each sender address that neither ``stored`` mails nor the stream so far have.
 
-    The addresses of the stored mails are gathered once, at the start.
+    The addresses of the stored mails are gathered once, at the start. The
+    files of a delivery must stay in one micro-batch, or the alert would
+    count only some of its mails; so the number of files cannot be limited.
     """
     spellings = stored.select("from").distinct().select(mail_addresses(F.col("from")).alias("addresses"))
     known = spellings.select(F.explode("addresses").alias("address")).distinct().checkpoint()
-    alerts = new_senders(mail_file_stream(spark, watch, max_files_per_trigger), known)
+    alerts = new_senders(mail_file_stream(spark, watch), known)
     return _append(alerts, output, checkpoint, trigger)
 
 
