@@ -22,7 +22,7 @@ LEAST_WORDS, MOST_REPEATED = 50, 50
 #: Chance of being good from which a text is kept.
 KEEP_FROM = 0.5
 #: Labelled documents that the classifier is fitted to, at most; every fourth only calibrates it.
-MAX_LABELLED = 6_000
+MAX_LABELLED = 4_000
 #: Hashed words, and as many hashed character sequences of four bytes.
 BINS = 4096
 #: Steps of the fit, and what holds the weights near 0.
@@ -30,7 +30,7 @@ STEPS, RIDGE = 150, 1e-4
 SYMBOLS = b"#*$%&|<>"
 #: White space, and the bytes that only continue a character.
 NOT_COUNTED = b" \t\n\r\x0b\x0c" + bytes(range(0x80, 0xC0))
-MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
 def repeated_words(codes: np.ndarray) -> int:
@@ -83,24 +83,28 @@ def fit(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, float]:
 
     sample = labelled_sample(documents, labels, "quality", MAX_LABELLED)
     rows = sample.select("doc_id", "label", packed(F.col("text").cast("binary")).alias("hits")).toPandas()
-    rows = rows.sort_values("doc_id", ignore_index=True)
-    even = np.zeros(2 * BINS, np.float32), 0.0
     if rows["label"].nunique() < 2:
-        return even
-    hits = np.frombuffer(b"".join(rows["hits"]), np.float16).reshape(len(rows), -1).astype(np.float32)
-    targets = rows["label"].to_numpy(np.float32)
-    checks = np.arange(len(rows)) % 4 == 3
-    weights = descend(hits[~checks], targets[~checks])
+        return np.zeros(2 * BINS, np.float32), 0.0
+    # Every fourth row stands at the end, so that both parts are views of one matrix.
+    rows = rows.sort_values("doc_id", ignore_index=True)
+    rows = rows.iloc[np.argsort(rows.index % 4 == 3, kind="stable")]
+    matrix = np.ones((len(rows), 2 * BINS + 1), np.float32)
+    for hits, packed_hits in zip(matrix, rows.pop("hits")):
+        hits[:-1] = np.frombuffer(packed_hits, np.float16)
+    targets, fitted = rows["label"].to_numpy(np.float32), len(rows) - len(rows) // 4
+    weights = descend(matrix[:fitted], targets[:fitted])
     # The sums over texts that the weights have not seen show how far to trust them.
-    slope, intercept = fit_logistic((hits[checks] @ weights)[:, None], targets[checks], ridge=0.01)
+    slope, intercept = fit_logistic((matrix[fitted:, :-1] @ weights)[:, None], targets[fitted:], ridge=0.01)
     return (weights * slope[0]).astype(np.float32), intercept
 
 
-def descend(hits: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression by accelerated gradient steps; both labels weigh the same in all."""
+def descend(rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression by accelerated gradient steps; both labels weigh the same in all.
+
+    The last column of `rows` is 1; its weight, the intercept, is left out.
+    """
     good = targets.mean()
     of_row = np.where(targets > 0, 0.5 / max(good, 1e-6), 0.5 / max(1 - good, 1e-6)) / len(targets)
-    rows = np.column_stack([hits, np.ones(len(hits), np.float32)])
     weights = ahead = np.zeros(rows.shape[1], np.float32)
     for step in range(STEPS):
         slope = rows.T @ ((logistic(rows @ ahead) - targets) * of_row).astype(np.float32) + RIDGE * ahead
@@ -118,12 +122,13 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """
     weights, intercept = fit(documents, labels)
 
-    @F.pandas_udf(f"{MEASURES}, chance double")
+    @F.pandas_udf(" long, ".join(MEASURES) + " long, chance double")
     def judge(texts: pd.Series) -> pd.DataFrame:
-        found = [measure(text) for text in texts]
-        sums = np.array([hits @ weights for _, hits in found], dtype=float)
-        frame = pd.DataFrame([measures for measures, _ in found], columns=[m.split()[0] for m in MEASURES.split(", ")])
-        return frame.assign(chance=logistic(sums + intercept))
+        rows = []
+        for text in texts:
+            measures, hits = measure(text)
+            rows.append((*measures, logistic(float(hits @ weights) + intercept)))
+        return pd.DataFrame(rows, columns=[*MEASURES, "chance"])
 
     judged = documents.select(F.struct("*").alias("row"), judge(F.col("text").cast("binary")).alias("m")).select("row", "m.*")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
@@ -133,5 +138,4 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def document_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which of all documents pass the quality rules, with what the rules measured."""
     verdicts = quality_verdicts(corpus_table(spark, folder, "documents"), corpus_table(spark, folder, "labels"))
-    measures = [measure.split()[0] for measure in MEASURES.split(", ")]
-    return verdicts.select("row.doc_id", *measures, "base_failed", "kept", "chance")
+    return verdicts.select("row.doc_id", *MEASURES, "base_failed", "kept", "chance")
