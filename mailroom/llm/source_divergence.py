@@ -27,7 +27,7 @@ PRIOR = 5
 #: Words listed per source, at most: those that it uses more than its language does.
 LISTED_WORDS = 50
 #: Sources in a block, and words in a block on average.
-SOURCE_BLOCK, WORD_BLOCK = 32, 8192
+SOURCE_BLOCK, WORD_BLOCK = 32, 2048
 #: Words that a task counts before it hands its counts on; bounds its memory.
 COUNTED = 400_000
 #: Keeps letters (all characters beyond ASCII are), lowers A-Z and turns everything else into blanks.
