@@ -2,23 +2,11 @@
 
 import os
 
+from landing import ONCE, land
 from mailroom.schema import MAIL_SCHEMA
 from mailroom.streaming.backlog import backlog_log, start_backlog
 from mailroom.streaming.first_seen import start_new_senders, start_unique_mails
 
-ONCE = {"availableNow": True}
-
-
-def land(folder, delivery, files, landed):
-    """Write made-up mail files of one delivery, all landed at the same time."""
-    os.makedirs(os.path.join(folder, f"batch-{delivery}"))
-    for name, content in files.items():
-        path = os.path.join(folder, f"batch-{delivery}", name)
-        with open(path, "w", encoding="utf-8") as handle:
-            handle.write(content)
-        os.utime(path, (landed, landed))
-
-
 def mail(sender, body="x"):
     return f"From: {sender}\n\n{body}\n"
 
