@@ -81,16 +81,11 @@ def reply_thread(subject: Column) -> Column:
     return F.regexp_replace(F.lower(subject), r"^(?:re:|fwd?:|[\x00-\x20]++)+|[\x00-\x20]+\z", "")
 
 
-def reply_times(files: DataFrame) -> DataFrame:
-    """For each reply, the mail it answers and the seconds between them.
+def threaded_mails(files: DataFrame) -> DataFrame:
+    """The dated mails of a thread: ``path``, ``sent``, ``subject``, ``thread``, ``writers`` and ``readers``.
 
-    A reply answers the latest earlier mail of its thread that was sent to
-    its writer (ties: smallest path). Replies without such a mail are left
-    out, and so are undated files.
-
-    Mails are searched day by day: within a day by a window over the thread
-    and address, and for the days before by the last mail of each day. So a
-    thread that never ends is split over as many tasks as it has days.
+    They come from the mails' own headers and are stored once, as several
+    steps read them. ``writers`` and ``readers`` are addresses.
     """
     header = F.col("header")
     mails = with_own_header(files).select(
@@ -101,9 +96,25 @@ def reply_times(files: DataFrame) -> DataFrame:
         mail_addresses(F.array_join(mail_recipients(header), "\n")).alias("readers"),
     )
     mails = mails.withColumn("thread", reply_thread(F.col("subject")))
-    # Headers only, stored once because three steps below read them.
-    mails = mails.where(F.col("sent").isNotNull() & (F.col("thread") != F.lit(""))).checkpoint()
+    return mails.where(F.col("sent").isNotNull() & (F.col("thread") != F.lit(""))).checkpoint()
+
+
+def reply_times(files: DataFrame) -> DataFrame:
+    """For each reply, the mail it answers and the seconds between them; see :func:`answered_mails`."""
+    return answered_mails(threaded_mails(files))
 
+
+def answered_mails(mails: DataFrame) -> DataFrame:
+    """The replies among :func:`threaded_mails`, with the mail each answers and the seconds between them.
+
+    A reply answers the latest earlier mail of its thread that was sent to
+    its writer (ties: smallest path). Replies without such a mail are left
+    out.
+
+    Mails are searched day by day: within a day by a window over the thread
+    and address, and for the days before by the last mail of each day. So a
+    thread that never ends is split over as many tasks as it has days.
+    """
     day = F.floor(F.col("sent") / DAY).alias("day")
     place = ["thread", "address", "day"]
     received = (
@@ -140,20 +151,20 @@ def reply_times(files: DataFrame) -> DataFrame:
 
 # DuckDB statements of the same reports.
 _OWN_FILES_SQL = f"(SELECT path, {OWN_HEADER_SQL} AS content FROM {TOP_LEVEL_FILES_SQL})"
-_OWN_SQL = "(WITH " + parsed_mail_sql(_OWN_FILES_SQL, "archive") + " SELECT * FROM parsed)"
+OWN_SQL = "(WITH " + parsed_mail_sql(_OWN_FILES_SQL, "archive") + " SELECT * FROM parsed)"
 _STORED_SQL = "(WITH " + parsed_mail_sql(TOP_LEVEL_FILES_SQL, "archive") + " SELECT * FROM parsed)"
 
 MISATTRIBUTED_MAILS_SQL = f"""
 SELECT path, o."from" AS own_from, s."from" AS stored_from, o.subject AS own_subject, s.subject AS stored_subject,
        o.date AS own_date, s.date AS stored_date
-FROM {_OWN_SQL} o JOIN {_STORED_SQL} s USING (path)
+FROM {OWN_SQL} o JOIN {_STORED_SQL} s USING (path)
 WHERE (o."from", o.subject) <> (s."from", s.subject) OR o.date IS DISTINCT FROM s.date
 """
 
 # Own headers with the time of day as written, cut out of the Date value that reads.
-_SENT_SQL = rf"""
+SENT_SQL = rf"""
 WITH stripped AS (
-    SELECT *, regexp_replace(read_value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS v FROM {_OWN_SQL}
+    SELECT *, regexp_replace(read_value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS v FROM {OWN_SQL}
     WHERE date IS NOT NULL
 ), sent AS (
     SELECT path, "from", subject, recipients,
@@ -162,7 +173,7 @@ WITH stripped AS (
 )"""
 
 SENDING_HOURS_SQL = (
-    _SENT_SQL
+    SENT_SQL
     + """
 SELECT isodow(sent)::INT AS weekday, hour(sent)::INT AS hour, count(*) AS mails,
        count(DISTINCT nullif("from", '')) AS senders
@@ -171,7 +182,7 @@ FROM sent GROUP BY 1, 2
 )
 
 REPLY_TIMES_SQL = (
-    _SENT_SQL
+    SENT_SQL
     + rf"""
 , mails AS (
     SELECT path, sent, lower(subject) LIKE 're:%' AS is_reply,

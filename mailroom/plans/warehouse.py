@@ -24,12 +24,16 @@ from mailroom.functions.text import batch_word_count
 from mailroom.operators import (
     aggregates,
     contacts,
+    conversations,
     identities,
+    mailboxes,
     merge,
     own_headers,
     profiling,
+    quotes,
     search,
     sketches,
+    summaries,
     threads,
     topk,
 )
@@ -184,6 +188,28 @@ def archive_reply_times(spark: SparkSession, warehouse: str) -> DataFrame:
     return own_headers.reply_times(top_level_files(archive_listing(spark, warehouse)))
 
 
+def archive_conversations(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The conversations of the archive: their people, depth and duration."""
+    return conversations.archive_conversations(top_level_files(archive_listing(spark, warehouse)))
+
+
+def archive_open_threads(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The most threads that each writer of the archive had open at once."""
+    return conversations.open_threads(top_level_files(archive_listing(spark, warehouse)))
+
+
+def archive_quoted_sources(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Which earlier archive mails the passages of each mail come from."""
+    return quotes.quoted_sources(top_level_files(archive_listing(spark, warehouse)))
+
+
+def archive_mailboxes(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Split the archive into one stored mailbox per person; return all of them read back."""
+    target = new_work_dir(spark, "mailboxes")
+    mailboxes.write_mailboxes(mailboxes.person_mailboxes(top_level_files(archive_listing(spark, warehouse))), target)
+    return mailboxes.read_mailboxes(spark, target)
+
+
 def archive_search(spark: SparkSession, warehouse: str) -> DataFrame:
     """The ten best matching archive mails for each of the standing search phrases."""
     return search.search_mails(top_level_files(archive_listing(spark, warehouse)), SEARCH_PHRASES, 10)
@@ -284,6 +310,14 @@ def stored_contact_ranking(spark: SparkSession, warehouse: str) -> DataFrame:
     return contacts.contact_ranking(stored_mails(spark, warehouse))
 
 
+def stored_mail_summaries(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Store monthly summaries of one mail table after the other; return the report over all of them."""
+    target = new_work_dir(spark, "mail-summaries")
+    for name in STORED_TABLES:
+        summaries.add_to_summaries(read_mail_tables(spark, [table_path(warehouse, name)]), target)
+    return summaries.summary_report(spark.read.parquet(target))
+
+
 def stored_sender_keywords(spark: SparkSession, warehouse: str) -> DataFrame:
     return search.sender_keywords(stored_mails(spark, warehouse), 10)
 
