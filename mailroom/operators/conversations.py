@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mailroom.functions.addresses import MAIL_ADDRESSES_SQL
 from mailroom.operators.own_headers import DAY, REPLY_TIMES_SQL, SENT_SQL, answered_mails, threaded_mails
+from mailroom.session import stored
 
 
 def follow_to_roots(links: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     reached their root stay out of the joins that follow.
     """
     found = links.select("path", F.col("answered_path").alias("root"), F.lit(1).alias("depth"), F.lit(False).alias("done"))
-    found = found.checkpoint()
+    found = stored(found, "followed-replies")
     while not (moving := found.where(~F.col("done"))).isEmpty():
         ahead = found.select(
             F.col("path").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"), F.col("done").alias("ends")
@@ -32,7 +33,7 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
             F.coalesce("ends", F.lit(True)).alias("done"),
         )
-        found = moved.unionByName(found.where("done")).checkpoint()
+        found = stored(moved.unionByName(found.where("done")), "followed-replies")
     return found.drop("done")
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs at any scale: adaptive execution coalesces
 # small shuffles and splits skewed ones; file packing keeps small mail files
@@ -45,6 +45,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame``, written to a new table under the shared folder and read back.
+
+    Unlike a checkpoint, it has its true size for the planner. In a loop of
+    joins, estimated sizes would multiply without end.
+    """
+    path = new_work_dir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark reads."""
     there = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
