@@ -23,6 +23,7 @@ from mailroom.functions.dates import archive_date, stream_date
 from mailroom.functions.text import batch_word_count
 from mailroom.operators import (
     aggregates,
+    communities,
     contacts,
     conversations,
     identities,
@@ -31,6 +32,7 @@ from mailroom.operators import (
     own_headers,
     profiling,
     quotes,
+    recipient_groups,
     search,
     sketches,
     summaries,
@@ -310,6 +312,16 @@ def stored_contact_ranking(spark: SparkSession, warehouse: str) -> DataFrame:
     return contacts.contact_ranking(stored_mails(spark, warehouse))
 
 
+def stored_contact_communities(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The circles of people in the stored mails who write mostly to each other."""
+    return communities.contact_communities(stored_mails(spark, warehouse))
+
+
+def stored_recipient_groups(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Groups of people whom the stored mails regularly address together."""
+    return recipient_groups.recipient_groups(stored_mails(spark, warehouse))
+
+
 def stored_mail_summaries(spark: SparkSession, warehouse: str) -> DataFrame:
     """Store monthly summaries of one mail table after the other; return the report over all of them."""
     target = new_work_dir(spark, "mail-summaries")

@@ -4,9 +4,8 @@ Both jobs keep their counters in Spark's state store (so in the
 checkpoint) and run in ``update`` mode: each micro-batch emits only the
 counters it changed. A ``foreachBatch`` sink publishes those changes:
 
-* sender totals a batch changed go to a folder per batch; every few batches
-  the current totals are also compacted into a snapshot, so the current
-  totals are one snapshot plus the few change folders after it;
+* sender totals go to a table that keeps one current row per sender
+  (:mod:`mailroom.streaming.keyed_table`);
 * per-date rankings are kept as small snapshots, one folder per batch.
   Counters only grow, so a key that did not change in a batch cannot enter
   a top-k it was not in; the new top k of a date is the top k of its
@@ -16,9 +15,8 @@ counters it changed. A ``foreachBatch`` sink publishes those changes:
 
 A batch that is replayed after a failure writes rows equal to the first
 attempt's and overwrites its own folders. A running query removes the
-folders it wrote once nothing reads them any more (rankings older than the
-previous batch, totals before the previous snapshot), so storage stays
-bounded however long the stream runs.
+folders it wrote once nothing reads them any more, so storage stays bounded
+however long the stream runs.
 """
 
 from __future__ import annotations
@@ -28,11 +26,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from mailroom.functions.text import body_words
 from mailroom.operators.topk import rank_rows, ranked_names
 from mailroom.streaming.activity import STREAM_ROWS_SQL
+from mailroom.streaming.keyed_table import batch_folder, current_rows, latest_batch, publisher, read_folder, remove_folder
 from mailroom.streaming.source import LANDED, mail_file_stream, normalize_stream
 
 SENDER_MAILS = "senders_by_mails"
@@ -51,14 +49,7 @@ def sender_totals(mails: DataFrame) -> DataFrame:
     )
 
 
-# Rows of the sender-totals change folders (``batch_id`` is the folder) and snapshots.
-_TOTALS_SCHEMA = "from string, mail_count bigint, total_length bigint, last_seen timestamp, batch_id bigint"
-_SNAPSHOT_TOTALS_SCHEMA = "from string, mail_count bigint, total_length bigint, last_seen timestamp"
-_COMPACTED = "_compacted"
-
-
-def _batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
+_TOTALS_SCHEMA = "from string, mail_count bigint, total_length bigint, last_seen timestamp"
 
 
 def start_sender_totals(
@@ -71,86 +62,16 @@ def start_sender_totals(
     max_files_per_trigger: int | None = None,
     compact_every: int = 50,
 ) -> StreamingQuery:
-    """Keep per-sender totals current in ``changes``, updated after every batch.
-
-    Each batch writes the totals it changed to ``changes/batch_id=<id>``.
-    Every ``compact_every`` batches the current totals are also written as a
-    snapshot (``changes/_compacted/batch_id=<id>``), so readers combine one
-    snapshot with at most ``compact_every`` change folders instead of the
-    whole history, and the folders the run wrote before the previous
-    snapshot are removed, so storage stays bounded on a long stream. A
-    replayed batch overwrites its folders with equal rows.
-    """
+    """Keep per-sender totals current in ``changes``, a table by sender that is updated after every batch."""
     totals = sender_totals(normalize_stream(mail_file_stream(spark, watch, max_files_per_trigger), time_source))
-    compacted_root = f"{changes.rstrip('/')}/{_COMPACTED}"
-    # Folders this run wrote; only these are ever removed.
-    written_changes: list[int] = []
-    written_snapshots: list[int] = []
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch.write.mode("overwrite").parquet(_batch_folder(changes, batch_id))
-        written_changes.append(batch_id)
-        if batch_id > 0 and batch_id % compact_every == 0:
-            # Built from an earlier snapshot, so a replay never reads the folder it overwrites.
-            snapshot = _current_totals(session, changes, batch_id, snapshot_before=batch_id)
-            snapshot.write.mode("overwrite").parquet(_batch_folder(compacted_root, batch_id))
-            written_snapshots.append(batch_id)
-            # The previous snapshot and the changes after it stay, for a replay of this batch.
-            previous = [b for b in written_snapshots if b < batch_id]
-            if previous:
-                kept = max(previous)
-                for b in [b for b in written_changes if b <= kept]:
-                    _remove_folder(session, _batch_folder(changes, b))
-                    written_changes.remove(b)
-                for b in [b for b in written_snapshots if b < kept]:
-                    _remove_folder(session, _batch_folder(compacted_root, b))
-                    written_snapshots.remove(b)
-
+    publish = publisher(changes, "from", _TOTALS_SCHEMA, compact_every)
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _remove_folder(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-
-
-def _current_totals(spark: SparkSession, changes: str, upto: int, snapshot_before: int | None = None) -> DataFrame:
-    """Every sender's latest totals as of batch ``upto``.
-
-    Starts from the latest snapshot at or before ``upto`` (before
-    ``snapshot_before`` when given; its rows count as of its batch) and
-    applies the change folders after it.
-    """
-    compacted_root = f"{changes.rstrip('/')}/{_COMPACTED}"
-    rows = _read(spark, changes, _TOTALS_SCHEMA)
-    if rows is None:
-        return spark.createDataFrame([], _SNAPSHOT_TOTALS_SCHEMA)
-    rows = rows.where(F.col("batch_id") <= upto)
-    base = _latest_batch(spark, compacted_root, upto + 1 if snapshot_before is None else snapshot_before)
-    if base is not None:
-        snapshot = _read(spark, _batch_folder(compacted_root, base), _SNAPSHOT_TOTALS_SCHEMA)
-        rows = snapshot.withColumn("batch_id", F.lit(base).cast("bigint")).unionByName(
-            rows.where(F.col("batch_id") > base)
-        )
-    latest = rows.groupBy("from").agg(
-        F.max_by(F.struct("mail_count", "total_length", "last_seen"), F.col("batch_id")).alias("t")
-    )
-    return latest.select("from", "t.mail_count", "t.total_length", "t.last_seen")
-
-
 def current_sender_totals(spark: SparkSession, changes: str) -> DataFrame:
     """The current totals: every sender's row from its latest batch."""
-    return _current_totals(spark, changes, 1 << 62)
+    return current_rows(spark, changes, "from", _TOTALS_SCHEMA)
 
 
 def date_counters(mails: DataFrame) -> DataFrame:
@@ -182,18 +103,6 @@ def date_counters(mails: DataFrame) -> DataFrame:
 _SNAPSHOT_SCHEMA = "date date, kind string, key string, value bigint, rank int"
 
 
-def _finished_batches(spark: SparkSession, root: str) -> list[int]:
-    """Ids of the ``batch_id=<id>`` folders under ``root`` that were written to the end."""
-    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/batch_id=*/_SUCCESS")
-    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
-    return [int(status.getPath().getParent().getName().split("=")[1]) for status in found or []]
-
-
-def _latest_batch(spark: SparkSession, root: str, before: int) -> int | None:
-    """The largest finished batch id below ``before`` under ``root``."""
-    return max((i for i in _finished_batches(spark, root) if i < before), default=None)
-
-
 def _previous_rankings(spark: SparkSession, snapshots: str, batch_id: int) -> DataFrame | None:
     """The rankings of the batch before ``batch_id``; None for the first batch.
 
@@ -202,9 +111,9 @@ def _previous_rankings(spark: SparkSession, snapshots: str, batch_id: int) -> Da
     """
     if batch_id == 0:
         return None
-    if _latest_batch(spark, snapshots, batch_id) != batch_id - 1:
+    if latest_batch(spark, snapshots, batch_id) != batch_id - 1:
         raise RuntimeError(f"rankings of batch {batch_id - 1} are missing under {snapshots}; restart with a new checkpoint")
-    return _read(spark, _batch_folder(snapshots, batch_id - 1), _SNAPSHOT_SCHEMA)
+    return read_folder(spark, batch_folder(snapshots, batch_id - 1), _SNAPSHOT_SCHEMA)
 
 
 def start_top_statistics(
@@ -232,11 +141,11 @@ def start_top_statistics(
             candidates = candidates.groupBy("date", "kind", "key").agg(F.max("value").alias("value"))
         top = rank_rows(candidates, keys, "value", "key", k).select("date", "kind", "key", "value", "rank")
         # A replayed batch overwrites its own snapshot with the same rows.
-        top.write.mode("overwrite").parquet(_batch_folder(snapshots, batch_id))
+        top.write.mode("overwrite").parquet(batch_folder(snapshots, batch_id))
         written.append(batch_id)
         # Snapshots this run wrote before the previous one are no longer read.
         for old in [b for b in written if b < batch_id - 1]:
-            _remove_folder(spark_, _batch_folder(snapshots, old))
+            remove_folder(spark_, batch_folder(snapshots, old))
             written.remove(old)
 
     writer = counters.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
@@ -245,14 +154,14 @@ def start_top_statistics(
 
 def current_top_statistics(spark: SparkSession, snapshots: str) -> DataFrame:
     """The latest published rankings as one row per mail date with three ranked arrays."""
-    latest = _latest_batch(spark, snapshots, 1 << 62)
+    latest = latest_batch(spark, snapshots, 1 << 62)
     if latest is None:
         return spark.createDataFrame(
             [],
             "timestamp date, topFiveSendersByMails array<string>, topFiveSendersByWord array<string>, "
             "mostUsedWords array<string>",
         )
-    snapshot = _read(spark, _batch_folder(snapshots, latest), _SNAPSHOT_SCHEMA)
+    snapshot = read_folder(spark, batch_folder(snapshots, latest), _SNAPSHOT_SCHEMA)
     names = ranked_names(snapshot, ["date", "kind"], "key", "names")
     pivoted = names.groupBy("date").pivot("kind", [DATE_MAILS, SENDER_MAILS, SENDER_WORDS, WORDS]).agg(F.first("names"))
     empty = F.array().cast("array<string>")

@@ -96,3 +96,11 @@ def test_repeated_run_adds_nothing(spark):
         ingest.add_new_files(spark, files_seen, target, day)
     stored = spark.read.parquet(target).select("path", "run_date").collect()
     assert sorted(map(tuple, stored)) == [("a", days[0]), ("b", days[1])]
+
+
+def test_merging_ignores_blanks_after_a_body_but_not_inside(spark):
+    # Made-up bodies with very many blanks, which a backtracking pattern would try over and over.
+    gap = " " * 150_000
+    rows = [(1, None, "", [], "", f"a{gap}b"), (1, None, "", [], "", f"a{gap}b{gap}\n"), (1, None, "", [], "", f"a {gap}b")]
+    merged = merge_mails([spark.createDataFrame(rows, MAIL_SCHEMA)]).collect()
+    assert sorted(row["copies"] for row in merged) == [1, 2]
