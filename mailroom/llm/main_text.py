@@ -212,35 +212,63 @@ def minimum_cut(evidence: list[float], edges: dict[tuple[int, int], float]) -> l
     """Which nodes stay with the content terminal when the network is cut at the least cost.
 
     A node with evidence for content hangs on that terminal with that capacity, one with evidence against it on the
-    other. `edges` joins nodes both ways. Flow is pushed along shortest paths until none is left.
+    other. `edges` joins nodes both ways. Flow is pushed along all shortest paths at once, then along all that are
+    longer, until none is left.
     """
     count = len(evidence)
     source, sink = count, count + 1
-    left: list[dict[int, float]] = [{} for _ in range(count + 2)]
+    ends: list[int] = []  # links 2n and 2n + 1 are the two directions of one edge
+    left: list[float] = []
+    links: list[list[int]] = [[] for _ in range(count + 2)]
+
+    def join(a: int, b: int, there: float, back: float) -> None:
+        links[a].append(len(ends))
+        links[b].append(len(ends) + 1)
+        ends.extend((b, a))
+        left.extend((there, back))
+
     for node, value in enumerate(evidence):
-        start, end = (source, node) if value > 0 else (node, sink)
-        left[start][end], left[end][start] = abs(value), 0.0
+        join(*((source, node) if value > 0 else (node, sink)), abs(value), 0.0)
     for (a, b), capacity in edges.items():
-        left[a][b] = left[b][a] = capacity
+        join(a, b, capacity, capacity)
     while True:
-        came = {source: source}
+        level = [-1] * (count + 2)
+        level[source] = 0
         queue = deque([source])
-        while queue and sink not in came:
+        while queue:
             node = queue.popleft()
-            for other, capacity in left[node].items():
-                if capacity > 1e-9 and other not in came:
-                    came[other] = node
-                    queue.append(other)
-        if sink not in came:
-            return [node in came for node in range(count)]
-        path, node = [], sink
-        while node != source:
-            path.append((came[node], node))
-            node = came[node]
-        flow = min(left[a][b] for a, b in path)
-        for a, b in path:
-            left[a][b] -= flow
-            left[b][a] += flow
+            for link in links[node]:
+                if left[link] > 1e-9 and level[ends[link]] < 0:
+                    level[ends[link]] = level[node] + 1
+                    queue.append(ends[link])
+        if level[sink] < 0:
+            return [level[node] >= 0 for node in range(count)]
+        # Each node's links are tried in order; one that led nowhere is not tried again at this length.
+        tried = [0] * (count + 2)
+        path: list[int] = []
+        node = source
+        while True:
+            if node == sink:
+                flow = min(left[link] for link in path)
+                for link in path:
+                    left[link] -= flow
+                    left[link ^ 1] += flow
+                full = next(at for at, link in enumerate(path) if left[link] <= 1e-9)
+                node = ends[path[full] ^ 1]
+                del path[full:]
+            while tried[node] < len(links[node]):
+                link = links[node][tried[node]]
+                if left[link] > 1e-9 and level[ends[link]] == level[node] + 1:
+                    break
+                tried[node] += 1
+            else:
+                if node == source:
+                    break
+                node = ends[path.pop() ^ 1]
+                tried[node] += 1
+                continue
+            path.append(link)
+            node = ends[link]
 
 
 def main_text(html: str | None) -> str:
