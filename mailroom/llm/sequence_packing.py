@@ -1,9 +1,10 @@
 """Packing documents into training sequences by conflict-constrained best fit.
 
 Documents go into the sequence whose free space they fill most tightly, largest first. A sequence never holds two
-documents of one duplicate cluster, and only a few of one source. Each sequence carries both facts as bitmaps; the
-search starts at the tightest free space that is large enough and moves on to the next larger one until a sequence has
-no conflict. If none is left, a new sequence is opened.
+documents of one duplicate cluster, and more than a few of one source only if no other sequence has room. Each sequence
+carries both facts as bitmaps; the search starts at the tightest free space that is large enough and moves on to the next
+larger one until a sequence has no conflict. If only sources conflict, the tightest such sequence is taken; if all hold a
+copy, a new one is opened.
 """
 
 from __future__ import annotations
@@ -30,22 +31,26 @@ class SequencePacker:
         self._spaces = 0  # has a bit for every amount of free space that some sequence has
         self._sources: list[int] = []  # per sequence, `per_source` bits a source
         self._clusters: list[int] = []
-        self._last: tuple[int, int, int, int] | None = None
+        self._last: tuple[int, int, int, int, int] | None = None
 
     def add(self, size: int, source: int, cluster: int) -> tuple[int, int]:
         """Place a document; returns its sequence and its offset there. `cluster` is a bit, or 0 if it has no copy."""
         slots = ((1 << self._per_source) - 1) << (source * self._per_source)
-        # For a run of like documents, all tighter sequences that were refused or filled before still conflict.
+        # For a run of like documents, all sequences that were refused or filled before still conflict.
         alike = cluster and self._last and self._last[:3] == (size, source, cluster)
-        space = self._next_space(self._last[3] if alike else size)
-        while space:
-            for at, sequence in enumerate(self._by_space[space]):
-                if not self._clusters[sequence] & cluster and self._sources[sequence] & slots != slots:
-                    self._take(space, at)
-                    return self._fill(sequence, space, size, source, cluster, slots)
-            space = self._next_space(space + 1)
+        start, first = self._last[3:] if alike else (size, 0)
+        for lifted in range(first, 2):
+            space = self._next_space(start if lifted == first else size)
+            while space:
+                for at, sequence in enumerate(self._by_space[space]):
+                    if not self._clusters[sequence] & cluster and (lifted or self._sources[sequence] & slots != slots):
+                        self._take(space, at)
+                        self._last = (size, source, cluster, space, lifted)
+                        return self._fill(sequence, space, size, source, cluster, slots)
+                space = self._next_space(space + 1)
         self._sources.append(0)
         self._clusters.append(0)
+        self._last = (size, source, cluster, self._capacity, 1)
         return self._fill(len(self._sources) - 1, self._capacity, size, source, cluster, slots)
 
     def _next_space(self, least: int) -> int:
@@ -60,7 +65,6 @@ class SequencePacker:
             self._spaces ^= 1 << space
 
     def _fill(self, sequence: int, space: int, size: int, source: int, cluster: int, slots: int) -> tuple[int, int]:
-        self._last = (size, source, cluster, space)
         self._clusters[sequence] |= cluster
         used = self._sources[sequence] & slots
         self._sources[sequence] |= ((used << 1) | (1 << (source * self._per_source))) & slots
@@ -93,7 +97,8 @@ def pack(documents: DataFrame, capacity: int, per_source: int = 8) -> DataFrame:
     Returns `doc_id`, `piece`, `size`, `sequence_id` and `offset`. A document longer than a sequence is cut: its full
     pieces get sequences of their own, its rest is packed like any other. Documents without words get one piece of size
     0 without a sequence (null). Duplicate clusters are texts that are equal but for letter case and white space. Null
-    sources count as one source. Repeated rows are packed as often as they occur.
+    sources count as one source. Repeated rows are packed as often as they occur. A sequence takes more than `per_source`
+    documents of one source only where this saves opening a new one.
 
     Documents are dealt at random to groups, packed independently; so copies and large sources spread over all groups.
     """
