@@ -174,7 +174,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 def search_shards(index: DataFrame, queries: DataFrame, beam: int, keep: int) -> DataFrame:
     """For each query, the `keep` nearest vectors that the beam search finds in each shard: `query_id`, `near_id`.
 
-    `index` and `queries` have `id` and `unit`. Each shard's graph meets the queries block by block.
+    `index` and `queries` have `id` and `unit`. Each shard's graph is sent once; the blocks of queries follow it.
     """
     shards = max(1, round(index.count() / SHARD_ROWS))
     blocks = max(1, round(queries.count() / BLOCK_ROWS))
@@ -189,13 +189,15 @@ def search_shards(index: DataFrame, queries: DataFrame, beam: int, keep: int) ->
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.itertuples():
-                vectors = np.frombuffer(row.vectors, dtype=np.float32).reshape(row.size, -1)
-                edges = np.frombuffer(row.edges, dtype=np.int32).reshape(row.size, -1).astype(np.int64)
+                if row.block < 0:
+                    vectors = np.frombuffer(row.vectors, dtype=np.float32).reshape(int(row.size), -1)
+                    edges = np.frombuffer(row.edges, dtype=np.int32).reshape(len(vectors), -1).astype(np.int64)
+                    ids = np.frombuffer(row.ids, dtype=np.int64)
+                    continue
                 wanted = np.stack([query["unit"] for query in row.queries]).astype(np.float32)
                 found = beam_search(vectors, edges, wanted, beam)[:, :keep]
                 at, place = np.nonzero(found >= 0)
                 query_ids = np.array([query["id"] for query in row.queries])[at]
-                ids = np.frombuffer(row.ids, dtype=np.int64)
                 yield pd.DataFrame({"query_id": query_ids, "near_id": ids[found[at, place]]})
 
     shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
@@ -203,9 +205,11 @@ def search_shards(index: DataFrame, queries: DataFrame, beam: int, keep: int) ->
     graphs = graphs.applyInPandas(shard_graph, "shard int, vectors binary, edges binary, ids binary, size int")
     block = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks))
     asked = queries.groupBy(block.alias("block")).agg(F.collect_list(F.struct("id", "unit")).alias("queries"))
-    asked = asked.select("queries", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    met = materialize(graphs).join(asked, "shard")
-    return met.repartition(F.col("shard")).mapInPandas(search, "query_id long, near_id long")
+    asked = asked.select("block", "queries", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+    # Sorted by shard and block, every graph stands before its queries.
+    met = graphs.withColumn("block", F.lit(-1).cast("long")).unionByName(asked, allowMissingColumns=True)
+    met = met.repartition(F.col("shard")).sortWithinPartitions("shard", "block")
+    return met.mapInPandas(search, "query_id long, near_id long")
 
 
 def nearest(vectors: DataFrame, queries: Column, count: int, beam: int = BEAM) -> DataFrame:
@@ -213,18 +217,19 @@ def nearest(vectors: DataFrame, queries: Column, count: int, beam: int = BEAM) -
 
     Returns `query_id`, `rank`, `vec_id` and `score`, nearest first and ties by smaller `vec_id`. Vectors that are null,
     zero or not finite take no part. Vectors of one direction share a node of the index, which stands for its smallest
-    ids, so that many copies neither crowd the graph nor hide each other. Vectors must have equal lengths.
+    ids, so that many copies neither crowd the graph nor hide each other. Vectors must have equal lengths. Rows with one
+    `vec_id` count as one vector, wherever the nearest of them lies. An empty table gives no rows.
     """
     usable = materialize(usable_vectors(vectors).withColumn("direction", F.xxhash64("unit")))
     by_id = Window.partitionBy("direction").orderBy("vec_id")
-    alike = usable.select("direction", "vec_id", F.row_number().over(by_id).alias("place")).where(F.col("place") <= count + 1)
+    alike = usable.select("direction", "vec_id").distinct().select("*", F.row_number().over(by_id).alias("place")).where(F.col("place") <= count + 1)
     index = usable.groupBy("direction").agg(F.min_by("unit", "vec_id").alias("unit")).withColumnRenamed("direction", "id")
     asked = usable.where(queries)
     found = search_shards(index, asked.select(F.col("vec_id").alias("id"), "unit"), beam, count + 1)
-    pairs = found.join(alike, F.col("near_id") == F.col("direction")).select("query_id", "vec_id").where("query_id <> vec_id")
+    pairs = found.join(alike, F.col("near_id") == F.col("direction")).select("query_id", "vec_id").where("query_id <> vec_id").distinct()
     pairs = pairs.join(usable.select("vec_id", "embedding"), "vec_id")
     pairs = pairs.join(asked.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query")), "query_id")
-    scored = pairs.select("query_id", "vec_id", cosine("query", "embedding").alias("score"))
+    scored = pairs.groupBy("query_id", "vec_id").agg(F.max(cosine("query", "embedding")).alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return scored.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
