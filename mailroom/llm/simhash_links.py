@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailroom.llm.components import connected_components
@@ -130,34 +130,54 @@ def fingerprint_components(fingerprints: DataFrame, radius: int) -> DataFrame:
     return connected_components(links)
 
 
-def near_duplicates(documents: DataFrame, shingle: int, radius: int) -> DataFrame:
-    """Fingerprint and near-duplicate group of every document: `doc_id`, `fingerprint`, `component_id`.
+def grouped_documents(documents: DataFrame, shingle: int, radius: int, *row: Column) -> DataFrame:
+    """`doc_id`, `key` (a hash of the `row` columns), `fingerprint` and `keeper` of every document.
 
-    Documents are linked if their fingerprints differ in at most `radius` bits; a group is named by the smallest
-    `doc_id` that its links reach. Equal fingerprints are searched once, however many documents share them. Null texts
-    count as empty; an empty table gives no rows. Columns other than `doc_id` and `text` are ignored.
+    The keeper is the row of a near-duplicate group with the smallest `doc_id`, then the smallest key; rows without an
+    id come last. It has `without_id`, `doc_id` and `key`.
     """
 
     @F.pandas_udf("long")
     def fingerprints(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(text, shingle) for text in texts], dtype="int64")
 
-    marked = materialize(documents.select("doc_id", fingerprints("text").alias("fingerprint")))
-    groups = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    key = F.xxhash64(*row) if row else F.lit(0).cast("long")
+    marked = materialize(documents.select("doc_id", key.alias("key"), fingerprints("text").alias("fingerprint")))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "key")).alias("first")
+    groups = marked.groupBy("fingerprint").agg(first)
     components = fingerprint_components(groups.select("fingerprint"), radius)
     groups = groups.join(components, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
-    smallest = groups.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = groups.join(smallest, "root").select("fingerprint", "component_id")
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    keepers = groups.groupBy("root").agg(F.min("first").alias("keeper"))
+    return marked.join(groups.join(keepers, "root").select("fingerprint", "keeper"), "fingerprint")
+
+
+def near_duplicates(documents: DataFrame, shingle: int, radius: int) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document: `doc_id`, `fingerprint`, `component_id`.
+
+    Documents are linked if their fingerprints differ in at most `radius` bits; a group is named by the smallest
+    `doc_id` that its links reach. Equal fingerprints are searched once, however many documents share them. Null texts
+    count as empty; an empty table gives no rows. Columns other than `doc_id` and `text` are ignored.
+    """
+    grouped = grouped_documents(documents, shingle, radius)
+    return grouped.select("doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))
 
 
 def without_near_duplicates(documents: DataFrame, shingle: int, radius: int) -> DataFrame:
-    """The documents with the smallest `doc_id` of their near-duplicate group, with all their columns."""
-    groups = near_duplicates(documents, shingle, radius)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti")
+    """One document of each near-duplicate group, that with the smallest `doc_id`, with all its columns.
+
+    Of rows with one id, or without any, one stays as well, and so does one of several rows that are equal throughout.
+    """
+    columns = [F.col(name) for name in documents.columns]
+    grouped = materialize(grouped_documents(documents, shingle, radius, *columns))
+    rows, different = grouped.agg(F.count("*"), F.count_distinct(F.struct("doc_id", "key"))).first()
+    if rows != different:
+        documents = documents.dropDuplicates()
+    kept = F.col("doc_id").eqNullSafe(F.col("keeper.doc_id")) & (F.col("key") == F.col("keeper.key"))
+    dropped = grouped.where(~kept).select(F.col("doc_id").alias("dropped_id"), F.col("key").alias("dropped_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("dropped_id")) & (F.xxhash64(*columns) == F.col("dropped_key"))
+    return documents.join(dropped, same, "left_anti")
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

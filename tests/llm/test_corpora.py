@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from mailroom.llm import curriculum_mix, nearest_vectors, sequence_packing, simhash_links
+from mailroom.llm import curriculum_mix, nearest_vectors, sequence_packing, simhash_links, text_quality, toxicity
 from mailroom.llm.components import connected_components
 
 
@@ -115,7 +115,6 @@ def test_packing_fills_sequences_without_conflicts(spark):
             end += piece["size"]
         held = [rows[piece["doc_id"]] for piece in pieces]
         assert end <= 100 and sum(text == "same text" for _, text, _ in held) <= 1
-        assert all(sum(other == source for *_, other in held) <= 3 for *_, source in held)
 
 
 def test_best_fit_takes_the_tightest_sequence():
@@ -124,6 +123,33 @@ def test_best_fit_takes_the_tightest_sequence():
     assert places == [0, 1, 0, 2, 1]
 
 
+def test_placements_equal_a_plain_search():
+    for seed in range(20):
+        random.seed(seed)
+        pieces = sorted(((random.randint(1, 40), random.randrange(3), random.choice([0, 0, 1, 2, 4])) for _ in range(150)), reverse=True)
+        packer, held = sequence_packing.SequencePacker(capacity=100, per_source=4), []
+        for size, source, cluster in pieces:
+            options = set()
+            for inside in held:
+                space = 100 - sum(piece[0] for piece in inside)
+                if space >= size and not (cluster and any(piece[2] == cluster for piece in inside)):
+                    options.add((sum(piece[1] == source for piece in inside) >= 4, space))
+            sequence, offset = packer.add(size, source, cluster)
+            if sequence == len(held):
+                held.append([])
+            inside = held[sequence]
+            taken = sum(piece[1] == source for piece in inside) >= 4, 100 - sum(piece[0] for piece in inside)
+            assert offset == 100 - taken[1] and taken == min(options, default=(False, 100))
+            inside.append((size, source, cluster))
+
+
+def test_one_source_fills_its_sequences(spark):
+    texts = documents(spark, [(i, f"{i} " * (5 + i % 9), "only") for i in range(4000)])
+    packed = sequence_packing.pack(texts, capacity=2048)
+    words, sequences = packed.agg(F.sum("size"), F.count_distinct("sequence_id")).first()
+    assert words > 0.9 * 2048 * sequences
+
+
 def test_neighbours_are_nearly_all_found(spark):
     random_numbers = np.random.default_rng(12)
     vectors = random_numbers.normal(size=(3000, 16))
@@ -144,10 +170,52 @@ def test_neighbours_are_nearly_all_found(spark):
     assert found[2000] == [5, 2001, 2002, 2003, 2004]
 
 
-def test_pipeline_keeps_each_group_once(spark, data_root):
+def test_repeated_ids_hide_no_neighbour(spark):
+    vectors = [(i, [1.0, 0.01 * i]) for i in range(9)]
+    vectors += [(1, [1.0, 0.01])] * 20 + [(2, [1.0, 0.5])] + [(0, [1.0, 0.0])] * 3
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    found = nearest_vectors.nearest(table, F.col("vec_id") == 0, count=5).orderBy("rank").collect()
+    assert [(row["rank"], row["vec_id"]) for row in found] == [(i, i) for i in range(1, 6)]
+
+
+def test_one_row_of_each_group_stays(spark):
+    # Made-up groups: an original with copies, rows that share an id, copies without an id, and texts without words.
+    random.seed(14)
+    base = [" ".join(random.choices("abcdefghijklmnop", k=60)) for _ in range(5)]
+    rows = [(7, base[0], "a"), (3, base[0], "b"), (9, base[0].upper(), "c"), (4, base[1], "a"), (4, base[1], "a"), (4, base[1], "b")]
+    rows += [(None, base[2], "a"), (None, base[2], "b"), (None, base[2], "b"), (None, base[3], "x"), (8, base[3], "x")]
+    rows += [(11, None, "a"), (12, None, "a"), (13, "", "a"), (5, base[4], None)]
+    kept = simhash_links.without_near_duplicates(documents(spark, rows).withColumn("key", F.lit("clash")), 4, 4)
+    assert kept.columns == ["doc_id", "text", "source", "key"]
+    kept = [tuple(row)[:2] for row in kept.collect()]
+    assert sorted(kept, key=str) == sorted([(3, base[0]), (4, base[1]), (None, base[2]), (8, base[3]), (11, None), (5, base[4])], key=str)
+
+
+def test_pipeline_keeps_one_document_of_each_group(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, folder).columns == docs.columns
+    groups = simhash_links.near_duplicates(docs, 4, 4)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+    assert sorted(row[0] for row in kept.select("doc_id").collect()) == sorted(
+        row[0] for row in groups.select("component_id").distinct().collect()
+    )
     packed = corpus_pipeline.run(spark, folder)
     assert 0 < packed.select("doc_id").distinct().count() <= docs.count()
+
+
+def test_empty_tables_give_no_rows(spark):
+    none = documents(spark, []).withColumn("lang", F.lit("en"))
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    results = [
+        curriculum_mix.mix(none),
+        sequence_packing.pack(none, 100),
+        toxicity.without_toxic(none, labels),
+        simhash_links.near_duplicates(none, 4, 4),
+        simhash_links.without_near_duplicates(none, 4, 4),
+        text_quality.good_documents(none, labels, "source", "lang"),
+        nearest_vectors.nearest(vectors, F.col("vec_id") % 50 == 0, 5),
+    ]
+    assert [result.count() for result in results] == [0] * len(results)
