@@ -28,8 +28,8 @@ PRIOR = 5
 LISTED_WORDS = 50
 #: Sources in a block, and words in a block on average.
 SOURCE_BLOCK, WORD_BLOCK = 32, 2048
-#: Words that a task counts before it hands its counts on; bounds its memory.
-COUNTED = 400_000
+#: Different words, over all sources, that a task counts before it hands its counts on; bounds its memory.
+COUNTED = 800_000
 #: Keeps letters (all characters beyond ASCII are), lowers A-Z and turns everything else into blanks.
 LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 COUNTS = pa.schema([("lang", "string"), ("source", "string"), ("term", "binary"), ("occurrences", "int64"), ("holders", "int64")])
@@ -46,16 +46,18 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(list(c), f.type) for c, f in zip(columns, COUNTS)], schema=COUNTS)
         found.clear()
 
+    different = 0
     for batch in batches:
         for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
             terms = text.translate(LETTERS).split()
             occurrences, holders = found[lang, source]
+            different -= len(holders)
             occurrences.update(terms)
             holders.update(set(terms))
-            if len(occurrences) > COUNTED:
+            different += len(holders)
+            if different > COUNTED:
                 yield from parts()
-        if sum(len(occurrences) for occurrences, _ in found.values()) > COUNTED:
-            yield from parts()
+                different = 0
     yield from parts()
 
 
