@@ -3,9 +3,13 @@
 The chance of a hidden word is that of its class among its neighbours times the word's share of its class. Frequent words
 are their own class and all others are grouped by their ending. Two networks guess the class, one from the two next
 words and one from the two behind them; they are fitted in numpy to counts over the whole corpus. The shares come from
-the counts of all words, however many there are: the best known ones go to every task, the rest stay in a table and are
-joined to the documents that hold them. A document's score is the sum of the logarithms of the chances of all its
-words, each hidden in turn.
+the counts of all words, however many there are: the best known ones go to every task, the rest are counted where their
+documents meet.
+
+A hidden word also follows from its phrase, if the corpus has that phrase more than once. Texts are cut into phrases at
+words that a hash picks, so equal wording is cut alike wherever it stands. All phrases of the corpus are counted, and in
+those that recur the network's chance is mixed with certainty. A document's score is the sum of the logarithms of the
+chances of all its words, each hidden in turn.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,14 +37,25 @@ REACH = 2
 OUTER = 0.5
 #: Words, most frequent first, whose counts every task holds; those of all others are joined.
 WELL_KNOWN = 50_000
+#: A word's code is its hash, with its number in the lowest bits.
+NUMBER_BITS = 18
+#: One of so many different words ends a phrase, and phrases with fewer words than the second number tell nothing.
+PHRASE_ENDS, LEAST_PHRASE = 8, 4
+#: How far a phrase that recurs is trusted to give a hidden word away.
+TRUST = 0.5
+#: Phrases with more than this share of all entries, of which there are few, are sent to every task.
+COMMON = 1e-4
 #: Words that a task remembers or counts before it starts afresh.
 REMEMBERED = 500_000
-#: Words whose chances are worked out at once.
-CHUNK = 1 << 14
+#: Words whose chances are worked out at once, and texts that are cut into words at once.
+CHUNK, TEXTS = 1 << 14, 1000
+
 
+class WordCodes(dict):
+    """The code of each word: its hash and its number.
 
-class WordClasses(dict):
-    """The number of each word: its rank among the known words, or for others their number plus the word's class."""
+    The number is the rank among the known words, or for others the number of known words plus the word's class.
+    """
 
     def __init__(self, known: list[str]):
         super().__init__()
@@ -54,18 +70,40 @@ class WordClasses(dict):
         if len(self) >= REMEMBERED:
             self.clear()
         number = self._known.get(word)
-        self[word] = number = len(self._known) + self._class(FREQUENT, word) if number is None else number
-        return number
+        number = len(self._known) + self._class(FREQUENT, word) if number is None else number
+        self[word] = code = xxhash.xxh64_intdigest(word.encode()) >> NUMBER_BITS << NUMBER_BITS | number
+        return code
 
     def of_texts(self, texts: list[list[str]]) -> np.ndarray:
-        """Numbers of all words of all texts, with borders before, between and after texts."""
+        """Codes of all words of all texts, with borders before, between and after texts."""
         border = (len(self._known),) * REACH
-        numbers = chain(border, *((*map(self.__getitem__, words), *border) for words in texts))
-        return np.fromiter(numbers, dtype=np.int32, count=REACH + sum(len(words) + REACH for words in texts))
+        codes = chain(border, *((*map(self.__getitem__, words), *border) for words in texts))
+        return np.fromiter(codes, dtype=np.uint64, count=REACH + sum(len(words) + REACH for words in texts))
+
+
+def numbers_of(codes: np.ndarray) -> np.ndarray:
+    return (codes & np.uint64((1 << NUMBER_BITS) - 1)).astype(np.int32)
+
+
+def words_of(texts: pd.Series) -> Iterator[list[list[str]]]:
+    """The words of each text in lower case, for some texts at a time."""
+    for start in range(0, len(texts), TEXTS):
+        yield [(text or "").lower().split() for text in texts.iloc[start : start + TEXTS]]
+
 
+def phrases(codes: np.ndarray, at: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each phrase starts among the words, and a hash of it together with the word before.
 
-def words_of(texts: pd.Series) -> list[list[str]]:
-    return [(text or "").lower().split() for text in texts]
+    `at` are the places of the words in `codes`, `ends` the number of words up to the end of each text.
+    """
+    words = codes[at]
+    last = (words >> np.uint64(NUMBER_BITS)) % np.uint64(PHRASE_ENDS) == 0
+    last[ends[ends > 0] - 1] = True
+    starts = np.concatenate([[0], np.flatnonzero(last)[:-1] + 1]) if len(words) else np.zeros(0, dtype=np.int64)
+    pairs = words + codes[at - 1] * np.uint64(0x9E3779B97F4A7C15)
+    pairs = (pairs ^ pairs >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
+    pairs ^= pairs >> np.uint64(29)
+    return starts, np.add.reduceat(pairs, starts) if len(words) else pairs
 
 
 def windows(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +120,7 @@ def word_counts(documents: DataFrame) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter[str] = Counter()
         for batch in batches:
-            for words in words_of(batch["text"]):
+            for words in chain.from_iterable(words_of(batch["text"])):
                 counts.update(words)
                 if len(counts) >= REMEMBERED:
                     yield pd.DataFrame(counts.items(), columns=["word", "count"])
@@ -90,16 +128,16 @@ def word_counts(documents: DataFrame) -> DataFrame:
         yield pd.DataFrame(counts.items(), columns=["word", "count"])
 
     counted = documents.select("text").mapInPandas(count, "word string, count long")
-    return materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def window_counts(documents: DataFrame, known: list[str]) -> np.ndarray:
     """How often each word class stands between each two others, over all texts: distance, left, right, middle."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        numbers, total = WordClasses(known), np.zeros(REACH * CLASSES**3, dtype=np.int64)
-        for batch in batches:
-            middle, pairs = windows(numbers.classes[numbers.of_texts(words_of(batch["text"]))])
+        codes, total = WordCodes(known), np.zeros(REACH * CLASSES**3, dtype=np.int64)
+        for texts in chain.from_iterable(words_of(batch["text"]) for batch in batches):
+            middle, pairs = windows(codes.classes[numbers_of(codes.of_texts(texts))])
             for far, pair in enumerate(pairs):
                 cells, counts = np.unique((far * CLASSES**2 + pair) * CLASSES + middle, return_counts=True)
                 total[cells] += counts
@@ -156,14 +194,31 @@ def class_chances(tables: list[np.ndarray], middle: np.ndarray, pairs: np.ndarra
     return found
 
 
+def recurring_parts(scored: DataFrame) -> DataFrame:
+    """What recurring words and phrases add to each text: `row` and `part`.
+
+    `scored` has `row` and the arrays `keys` and `gains`. An entry counts if its key occurs again; it adds its gain, or
+    without one the logarithm of the key's count. The few very common keys are sent to all tasks instead of meeting in one.
+    """
+    entries = scored.select("row", F.inline(F.arrays_zip("keys", "gains"))).withColumnsRenamed({"keys": "key", "gains": "gain"})
+    repeated = materialize(entries.groupBy("key").agg(F.count("*").alias("count")).where("count > 1"))
+    common = COMMON * (scored.agg(F.sum(F.size("keys"))).first()[0] or 0)
+    everywhere = F.broadcast(repeated.where(F.col("count") > common))  # at most 1 / COMMON rows
+    found = entries.join(everywhere, "key").unionByName(
+        entries.join(everywhere, "key", "left_anti").join(repeated.where(F.col("count") <= common), "key")
+    )
+    return found.groupBy("row").agg(F.sum(F.nanvl("gain", F.ln("count"))).alias("part"))
+
+
 def masked_scores(documents: DataFrame) -> DataFrame:
     """`n_words`, `log_likelihood` (the sum over all words) and `mean_log_likelihood` (null without words) of all texts.
 
-    They stand in place of the column `text`. The network is fitted to the same documents. Null texts count as empty;
-    repeated rows count as often as they occur.
+    They stand in place of the column `text` and of any columns that have their names. The network is fitted to the same
+    documents. Null texts count as empty; repeated rows count as often as they occur; an empty table gives no rows.
     """
-    counted = word_counts(documents)
-    top = counted.orderBy(F.desc("count"), "word").limit(WELL_KNOWN).toPandas()
+    replaced = ("text", "n_words", "log_likelihood", "mean_log_likelihood")
+    kept = documents.drop(*replaced).columns
+    top = word_counts(documents).orderBy(F.desc("count"), "word").limit(WELL_KNOWN).toPandas()
     known = top["word"].tolist()
     counts = window_counts(documents, known)
     of_class = counts[0].sum(axis=(0, 1))
@@ -172,37 +227,45 @@ def masked_scores(documents: DataFrame) -> DataFrame:
     tables = [inner, *[(OUTER * (table - base)).astype(np.float32) for table in outer]]
     # A word's share is its count over that of its class; for words that are not well known, its count is joined below.
     shares = np.log(np.concatenate([top["count"].to_numpy(dtype=float), np.ones(CLASSES)]))
-    shares -= np.log(np.maximum(1, of_class))[WordClasses(known).classes]
+    shares -= np.log(np.maximum(1, of_class))[WordCodes(known).classes]
     fitted = documents.sparkSession.sparkContext.broadcast((known, tables, shares))
 
-    @F.pandas_udf("n_words long, known_part double, others array<string>")
+    @F.pandas_udf("n_words long, known_part double, keys array<long>, gains array<float>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known, tables, shares = fitted.value
-        numbers = WordClasses(known)
-        for texts in batches:
-            texts = words_of(texts)
-            found = numbers.of_texts(texts)
-            middle, pairs = windows(numbers.classes[found])
-            found = found[found != len(known)]
-            sums = np.concatenate([[0.0], np.cumsum(class_chances(tables, middle, pairs) + shares[found])])
+        codes = WordCodes(known)
+        for texts in chain.from_iterable(map(words_of, batches)):
+            found = codes.of_texts(texts)
+            numbers = numbers_of(found)
+            at = np.flatnonzero(numbers != len(known))
+            chances = class_chances(tables, *windows(codes.classes[numbers])) + shares[numbers[at]]
             lengths = np.array([len(words) for words in texts], dtype=np.int64)
             ends = np.cumsum(lengths)
-            others: list[list[str]] = [[] for _ in texts]
-            rare = np.flatnonzero(found > len(known))
-            of_text = np.searchsorted(ends, rare, side="right")
-            for text, at in zip(of_text.tolist(), (rare - (ends - lengths)[of_text]).tolist()):
-                others[text].append(texts[text][at])
-            yield pd.DataFrame({"n_words": lengths, "known_part": sums[ends] - sums[ends - lengths], "others": others})
-
-    kept = [name for name in documents.columns if name != "text"]
+            sums = np.concatenate([[0.0], np.cumsum(chances)])
+            # Words that are not well known are entries without a gain: their count is still to come.
+            rare = numbers[at] > len(known)
+            gains = np.where(rare, 0, np.logaddexp(np.log(1 - TRUST), np.log(TRUST) - chances))
+            starts, hashes = phrases(found, at, ends)
+            long = np.diff(starts, append=len(at)) >= LEAST_PHRASE
+            places = np.concatenate([np.flatnonzero(rare), starts[long]])
+            keys = np.concatenate([found[at[rare]], hashes[long]]).view(np.int64)
+            gains = np.add.reduceat(gains, starts)[long] if len(starts) else gains
+            gains = np.concatenate([np.full(rare.sum(), np.nan), gains])
+            order = np.argsort(places, kind="stable")
+            cuts = np.searchsorted(places[order], ends[:-1])
+            yield pd.DataFrame(
+                {
+                    "n_words": lengths,
+                    "known_part": sums[ends] - sums[ends - lengths],
+                    "keys": np.split(keys[order], cuts),
+                    "gains": np.split(gains[order].astype(np.float32), cuts),
+                }
+            )
+
     scored = documents.select(F.struct(*kept).alias("kept"), score("text").alias("scores"))
     scored = materialize(scored.select("kept", "scores.*", F.monotonically_increasing_id().alias("row")))
-    # Words that occur once add the logarithm of 1.
-    repeated = counted.where("count > 1").select("word", F.ln("count").alias("part"))
-    others = scored.select("row", F.explode("others").alias("word")).join(repeated, "word")
-    others = others.groupBy("row").agg(F.sum("part").alias("other_part"))
-    total = F.col("known_part") + F.coalesce("other_part", F.lit(0.0))
-    return scored.join(others, "row", "left").select(
+    total = F.col("known_part") + F.coalesce("part", F.lit(0.0))
+    return scored.join(recurring_parts(scored), "row", "left").select(
         "kept.*", "n_words", total.alias("log_likelihood"), F.try_divide(total, "n_words").alias("mean_log_likelihood")
     )
 

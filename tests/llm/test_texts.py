@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from mailroom.llm import main_text, masked_scores, text_fingerprints, text_quality, token_counts, toxicity
 
@@ -221,6 +222,34 @@ def test_masked_scores_see_two_neighbours_on_each_side(spark):
     assert rows[0]["log_likelihood"] > rows[100]["log_likelihood"] + 1
 
 
+def test_masked_scores_set_texts_apart_that_the_corpus_repeats(spark):
+    random.seed(4)
+    texts = [" ".join(f"w{int(random.paretovariate(0.7)) % 3000}" for _ in range(120)) for _ in range(200)]
+    frame = documents(spark, texts + texts[:20]).withColumn("N_words", F.lit("replaced"))
+    found = {row["doc_id"]: row for row in masked_scores.masked_scores(frame).collect()}
+    assert {row["n_words"] for row in found.values()} == {120}
+    twice, once = [[found[i]["mean_log_likelihood"] for i in ids] for ids in ([*range(20), *range(200, 220)], range(20, 200))]
+    assert min(twice) > max(once)
+    assert twice[:20] == pytest.approx(twice[20:])
+
+
+def test_phrases_are_cut_alike_wherever_they_stand():
+    codes = masked_scores.WordCodes(["w1"])
+    shared = [f"w{i}" for i in range(60)]
+
+    def hashes(*texts):
+        coded = codes.of_texts(list(texts))
+        at = np.flatnonzero(masked_scores.numbers_of(coded) != 1)
+        starts, found = masked_scores.phrases(coded, at, np.cumsum([len(text) for text in texts]))
+        assert {*np.cumsum([0, *map(len, texts)]).tolist()} - {len(at)} <= {*starts.tolist()}
+        return found.tolist()
+
+    alone, moved = hashes(shared), hashes([], ["other", "words"], ["before", *shared, "after"], [])
+    assert len(alone) > 4 and {*alone[1:-1]} <= {*moved}
+    assert not {*alone} & {*hashes(shared[::-1])}
+    assert hashes([], []) == []
+
+
 def test_network_chances_add_up_to_one():
     counts = np.random.default_rng(1).integers(0, 3, (masked_scores.CLASSES,) * 3).astype(float)
     assert np.exp(masked_scores.fit_network(counts)).sum(axis=2) == pytest.approx(1, abs=1e-3)
