@@ -48,7 +48,7 @@ COMMON = 1e-4
 #: Words that a task remembers or counts before it starts afresh.
 REMEMBERED = 500_000
 #: Words whose chances are worked out at once, and texts that are cut into words at once.
-CHUNK, TEXTS = 1 << 14, 1000
+CHUNK, TEXTS = 1 << 12, 1000
 
 
 class WordCodes(dict):
@@ -185,12 +185,17 @@ def _log_chances(values: np.ndarray) -> np.ndarray:
 
 
 def class_chances(tables: list[np.ndarray], middle: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Logarithm of the chance of each word's class, given the pairs of neighbours at all distances."""
+    """Logarithm of the chance of each word's class, given the pairs of neighbours at all distances.
+
+    The product of the tables' rows for these pairs is in proportion to the chances of all classes.
+    """
     found = np.empty(len(middle), dtype=np.float32)
     for start in range(0, len(middle), CHUNK):
         part = slice(start, start + CHUNK)
-        values = sum(table[pair[part]] for table, pair in zip(tables, pairs))
-        found[part] = values[np.arange(len(values)), middle[part]] - np.log(np.exp(values).sum(axis=1))
+        values = np.take(tables[0], pairs[0][part], axis=0)
+        for table, pair in zip(tables[1:], pairs[1:]):
+            values *= np.take(table, pair[part], axis=0)
+        found[part] = np.log(values[np.arange(len(values)), middle[part]]) - np.log(values.sum(axis=1))
     return found
 
 
@@ -224,7 +229,9 @@ def masked_scores(documents: DataFrame) -> DataFrame:
     of_class = counts[0].sum(axis=(0, 1))
     inner, *outer = [fit_network(table).reshape(-1, CLASSES) for table in counts]
     base = np.log((of_class + 1) / (of_class.sum() + CLASSES))
-    tables = [inner, *[(OUTER * (table - base)).astype(np.float32) for table in outer]]
+    # The bounds keep products of the tables within the range of their numbers.
+    tables = [inner, *[OUTER * (table - base) for table in outer]]
+    tables = [np.exp(np.clip(table, -40, 40)).astype(np.float32) for table in tables]
     # A word's share is its count over that of its class; for words that are not well known, its count is joined below.
     shares = np.log(np.concatenate([top["count"].to_numpy(dtype=float), np.ones(CLASSES)]))
     shares -= np.log(np.maximum(1, of_class))[WordCodes(known).classes]
