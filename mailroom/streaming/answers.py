@@ -25,7 +25,7 @@ from mailroom.functions.addresses import MAIL_ADDRESSES_SQL, mail_addresses
 from mailroom.functions.headers import OWN_HEADER_SQL, own_header
 from mailroom.operators.normalize import mail_recipients, mail_sender, mail_subject, parsed_mail_sql
 from mailroom.operators.own_headers import reply_thread
-from mailroom.streaming.source import mail_file_stream
+from mailroom.streaming.source import mail_file_stream, start_stream
 
 #: How long after a mail a reply answers it, and how long after newer files a file still counts: 30 minutes, of which the
 #: last millisecond is missing because Spark forgets a mail that much after its time is over. Files land at full seconds.
@@ -83,7 +83,7 @@ def _publish(
         result(batch).write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    return start_stream(rows.sparkSession, writer, trigger)
 
 
 def start_replies(

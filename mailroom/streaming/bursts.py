@@ -21,7 +21,7 @@ from mailroom.functions.addresses import MAIL_ADDRESSES_SQL, mail_addresses
 from mailroom.operators.normalize import mail_sender
 from mailroom.streaming.activity import STREAM_ROWS_SQL
 from mailroom.streaming.keyed_table import current_rows, publisher
-from mailroom.streaming.source import mail_file_stream
+from mailroom.streaming.source import mail_file_stream, start_stream
 
 #: Longest time between neighbours of a burst, in microseconds, and the mails that it needs.
 GAP, LEAST_MAILS = 5 * 60 * 1_000_000, 5
@@ -69,7 +69,7 @@ def start_sender_bursts(
     changed = sender_runs(mail_file_stream(spark, watch))
     writer = changed.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     writer = writer.foreachBatch(publisher(runs, "address", _SCHEMA, compact_every))
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    return start_stream(spark, writer, trigger)
 
 
 def current_bursts(spark: SparkSession, runs: str, least_mails: int = LEAST_MAILS) -> DataFrame:

@@ -22,7 +22,7 @@ from mailroom.functions.text import stream_word_count
 from mailroom.operators.aggregates import STORED_MAILS_SQL
 from mailroom.operators.normalize import mail_sender, normalize_mails
 from mailroom.streaming.activity import STREAM_ROWS_SQL
-from mailroom.streaming.source import mail_file_stream
+from mailroom.streaming.source import mail_file_stream, start_stream
 
 
 def delivery_number(path: Column) -> Column:
@@ -84,7 +84,7 @@ def new_senders(files: DataFrame, known: DataFrame) -> DataFrame:
 def _append(rows: DataFrame, output: str, checkpoint: str, trigger: dict[str, Any] | None) -> StreamingQuery:
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.option("path", output)
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    return start_stream(rows.sparkSession, writer, trigger)
 
 
 def start_unique_mails(

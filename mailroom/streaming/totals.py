@@ -31,7 +31,7 @@ from mailroom.functions.text import body_words
 from mailroom.operators.topk import rank_rows, ranked_names
 from mailroom.streaming.activity import STREAM_ROWS_SQL
 from mailroom.streaming.keyed_table import batch_folder, current_rows, latest_batch, publisher, read_folder, remove_folder
-from mailroom.streaming.source import LANDED, mail_file_stream, normalize_stream
+from mailroom.streaming.source import LANDED, mail_file_stream, normalize_stream, start_stream
 
 SENDER_MAILS = "senders_by_mails"
 SENDER_WORDS = "senders_by_words"
@@ -66,7 +66,7 @@ def start_sender_totals(
     totals = sender_totals(normalize_stream(mail_file_stream(spark, watch, max_files_per_trigger), time_source))
     publish = publisher(changes, "from", _TOTALS_SCHEMA, compact_every)
     writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    return start_stream(spark, writer, trigger)
 
 
 def current_sender_totals(spark: SparkSession, changes: str) -> DataFrame:
@@ -149,7 +149,7 @@ def start_top_statistics(
             written.remove(old)
 
     writer = counters.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
-    return (writer.trigger(**trigger) if trigger else writer).start()
+    return start_stream(spark, writer, trigger)
 
 
 def current_top_statistics(spark: SparkSession, snapshots: str) -> DataFrame:

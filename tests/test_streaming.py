@@ -213,3 +213,18 @@ def test_old_files_are_read_and_lost_rankings_stop_the_stream(spark, scratch):
     land("third", 0)
     with pytest.raises(StreamingQueryException, match="missing"):
         run(os.path.join(scratch, "elsewhere"))
+
+
+def test_state_has_a_partition_per_core_at_most(spark, scratch):
+    watch, out, check = (os.path.join(scratch, n) for n in ("watch", "out", "check"))
+    os.makedirs(watch)
+    land(watch, 0, STEPS[0])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        activity.start_sender_activity(spark, watch, out, check, trigger={"availableNow": True}).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    partitions = [name for name in os.listdir(os.path.join(check, "state", "0")) if name.isdigit()]
+    assert len(partitions) == spark.sparkContext.defaultParallelism
