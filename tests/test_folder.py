@@ -140,3 +140,14 @@ def test_batch_job_with_an_existing_report_target_stores_nothing(spark, scratch)
     with pytest.raises(FileExistsError):
         reports.batch_mail_reports(spark, mails, table, [table], os.path.join(scratch, "overall"), taken)
     assert not os.path.exists(table)
+
+
+def test_listed_names_do_not_pass_through_python(spark, scratch, monkeypatch):
+    from pyspark.sql import DataFrame
+
+    for name in ("a mail+1%.eml", "empty"):
+        with open(os.path.join(scratch, name), "w") as handle:
+            handle.write("hi\n" if name != "empty" else "")
+    monkeypatch.setattr(DataFrame, "inputFiles", None)
+    rows = read_mail_folder(spark, scratch).collect()
+    assert sorted(map(tuple, rows)) == [("a mail+1%.eml", "hi\n"), ("empty", "")]
