@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from typing import Any
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,12 +22,7 @@ from mailroom.functions.text import stream_word_count
 from mailroom.operators.aggregates import STORED_MAILS_SQL
 from mailroom.operators.normalize import mail_sender, normalize_mails
 from mailroom.streaming.activity import STREAM_ROWS_SQL
-from mailroom.streaming.source import mail_file_stream, start_stream
-
-
-def delivery_number(path: Column) -> Column:
-    """The number at the end of the name of a file's folder; 0 without one."""
-    return F.coalesce(F.regexp_extract(path, r"([0-9]+)/[^/]*\z", 1).try_cast("long"), F.lit(0))
+from mailroom.streaming.source import delivery_number, mail_file_stream, start_stream
 
 
 def _new_text(_key: Any, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:

@@ -69,6 +69,23 @@ def test_watermark_closes_groups_and_drops_late_files(spark, scratch):
     assert [os.path.basename(r["path"]) for r in late] == ["step3-0.eml"]
 
 
+def test_each_delivery_meets_the_watermark_of_those_before_it(spark, scratch):
+    from landing import ONCE, land as deliver
+
+    watch, out, check = (os.path.join(scratch, n) for n in ("watch", "late", "check"))
+    # The first three deliveries share a micro-batch; the others follow after a restart.
+    for deliveries in ([(1, 0), (2, 300), (3, 240)], [(4, 241), (5, 100)]):
+        for number, seconds in deliveries:
+            deliver(watch, number, {f"{number}.eml": "From: a@x.org\n\nhi\n"}, 1_700_000_000 + seconds)
+        activity.start_late_files(spark, watch + "/*", out, check, trigger=ONCE).awaitTermination()
+    late = spark.read.schema(activity.LATE_SCHEMA).parquet(out)
+    rows = late.selectExpr("substring_index(path, '/', -1)", "unix_seconds(landed_at)", "unix_seconds(watermark)").collect()
+    assert sorted(map(tuple, rows)) == [
+        ("3.eml", 1_700_000_240, 1_700_000_240),
+        ("5.eml", 1_700_000_100, 1_700_000_240),
+    ]
+
+
 def test_sender_totals_survive_restarts_and_compaction(spark, scratch):
     from mailroom.streaming import totals
 
