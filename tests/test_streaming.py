@@ -86,6 +86,20 @@ def test_each_delivery_meets_the_watermark_of_those_before_it(spark, scratch):
     ]
 
 
+def test_activity_judges_deliveries_that_share_a_micro_batch_one_by_one(spark, scratch):
+    from landing import ONCE, land as deliver
+
+    watch, out, check = (os.path.join(scratch, n) for n in ("watch", "activity", "check"))
+    # Delivery 3 lands at the watermark of the first two, delivery 4 after it. The others follow after a restart.
+    for deliveries in ([(1, 0), (2, 300), (3, 240), (4, 241)], [(5, 241), (6, 100), (7, 400)]):
+        for number, seconds in deliveries:
+            deliver(watch, number, {f"{number}.eml": "From: a@x.org\n\nhi you\n"}, 1_700_000_000 + seconds)
+        activity.start_sender_activity(spark, watch + "/*", out, check, trigger=ONCE).awaitTermination()
+    groups = spark.read.schema(ACTIVITY_SCHEMA).json(out)
+    rows = groups.selectExpr("unix_seconds(timestamp) - 1700000000", "mail_count", "total_length").collect()
+    assert sorted(map(tuple, rows)) == [(0, 1, 2), (241, 2, 4), (300, 1, 2)]
+
+
 def test_sender_totals_survive_restarts_and_compaction(spark, scratch):
     from mailroom.streaming import totals
 
